@@ -1,0 +1,23 @@
+-- November 2024 against October 2024 per known member, every charge once.
+WITH ch AS (SELECT * FROM card_charge WHERE member_no IN (SELECT member_no FROM card_member)),
+c AS (SELECT * FROM ch WHERE charge_dt >= TIMESTAMP '2024-11-01' AND charge_dt < TIMESTAMP '2024-12-01'),
+prev AS (
+    SELECT member_no, COUNT(*) AS n, SUM(charge_amt) AS s
+    FROM ch WHERE charge_dt >= TIMESTAMP '2024-10-01' AND charge_dt < TIMESTAMP '2024-11-01'
+    GROUP BY member_no
+),
+lp AS (SELECT member_no, MAX(payment_dt) AS last_payment_dt FROM card_payment GROUP BY member_no)
+SELECT c.member_no,
+       COALESCE(SUM(c.charge_amt), 0) AS current_outstanding_charges,
+       MAX(c.charge_dt) AS last_charge_dt,
+       MAX(lp.last_payment_dt) AS last_payment_dt,
+       COUNT(*) AS current_month_charge_count,
+       COALESCE(SUM(c.charge_amt), 0) AS current_month_charge_amt,
+       COALESCE(MAX(prev.n), 0) AS prev_month_charge_count,
+       COALESCE(MAX(prev.s), 0) AS prev_month_charge_amt,
+       COUNT(*) - MAX(prev.n) AS charge_count_change,
+       CAST(SUM(c.charge_amt) - MAX(prev.s) AS DOUBLE) / CAST(NULLIF(MAX(prev.s), 0) AS DOUBLE) AS charge_amt_change
+FROM c
+LEFT JOIN prev ON c.member_no = prev.member_no
+LEFT JOIN lp ON c.member_no = lp.member_no
+GROUP BY c.member_no
