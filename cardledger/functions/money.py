@@ -15,6 +15,11 @@ SUM_TYPE = "decimal(29,4)"   # sum of decimal(19,4)
 MEAN_TYPE = "decimal(23,8)"  # mean of decimal(19,4), rounded half up to 8 places
 
 
+def zero() -> Column:
+    """Exact zero of the sum type."""
+    return F.lit(0).cast(SUM_TYPE)
+
+
 def to_cents(amount: Column) -> Column:
     """Round an amount to 2 decimals, half away from zero, kept as money."""
     return F.round(amount, 2).cast(MONEY)
