@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table we ship to every executor. Dimension rows are a few
-# hundred bytes, so this keeps a broadcast side well under a few hundred MB.
-BROADCAST_MAX_ROWS = 1_000_000
+# Largest lookup table we ship to every executor. Keys and dimension rows are
+# small, so this keeps a broadcast side well under a few hundred MB.
+BROADCAST_MAX_ROWS = 2_000_000
 
 
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
@@ -26,3 +26,21 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     (sort-merge, or a broadcast that adaptive execution decides at runtime).
     """
     return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+
+
+def restrict_to_keys(table: DataFrame, keys: DataFrame, key: str,
+                     small: bool | None = None) -> DataFrame:
+    """Rows of a large ``table`` whose ``key`` occurs in ``keys``.
+
+    A request batch is usually far smaller than the ledger table it is checked
+    against. When its distinct keys fit the broadcast bound, the ledger table
+    is only scanned and probed, never shuffled; beyond the bound this is an
+    ordinary shuffled semi join. Pass ``small`` when the caller has already
+    bounded the size of ``keys``; otherwise it is counted here.
+    """
+    wanted = keys.select(key).where(F.col(key).isNotNull()).distinct()
+    if small is None:
+        wanted = checked_broadcast(wanted)
+    elif small:
+        wanted = F.broadcast(wanted)
+    return table.join(wanted, key, "left_semi")

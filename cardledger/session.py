@@ -82,6 +82,23 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Stages:
+    """Materializes intermediate results of one run as Parquet in the work folder.
+
+    Writing a stage and reading it back runs the stage once and cuts the
+    lineage, so later stages start from files in the shared folder instead of
+    re-deriving the stage, and a lost executor only costs the stage it ran.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.root = run_folder(spark, f"{job}-stages")
+        self.count = 0
+
+    def __call__(self, df: DataFrame, name: str) -> DataFrame:
+        self.count += 1
+        return write_table(df, f"{self.root}/{self.count:02d}-{name}.parquet")
+
+
 def is_local_path(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
 
