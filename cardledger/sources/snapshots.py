@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardledger.functions.frames import empty
 from cardledger.session import new_run_id
 
 MANIFEST_SCHEMA = T.StructType([
@@ -64,7 +65,7 @@ def read_published(spark: SparkSession, root: str, schema: T.StructType) -> Data
     """The rows of the latest published snapshot (empty if there is none)."""
     current = latest(spark, root)
     if current is None or not current.paths:
-        return spark.createDataFrame([], schema)
+        return empty(spark, schema)
     return spark.read.schema(schema).parquet(*[current.paths[b] for b in sorted(current.paths)])
 
 

@@ -8,13 +8,14 @@ pruning and filter pushdown keep each scan to the columns a plan uses.
 from __future__ import annotations
 
 from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardledger import schemas
-from cardledger.functions.joins import checked_broadcast
+from cardledger.functions.joins import BROADCAST_MAX_ROWS, checked_broadcast
 from cardledger.session import table_path, write_table
 
 
@@ -58,7 +59,19 @@ class Ledger:
         return getattr(self, name.removeprefix("card_"))
 
     def dim(self, name: str) -> DataFrame:
-        """A dimension table, broadcast if its row count is within bounds."""
+        """A dimension table, broadcast if its row count is within bounds.
+
+        The first call checks the sizes of all four dimensions in one job.
+        """
+        if name not in self._small:
+            unchecked = [d for d in schemas.DIMENSIONS if d not in self._small]
+            counts = reduce(DataFrame.unionByName, [
+                self.table(d).limit(BROADCAST_MAX_ROWS + 1).groupBy().count()
+                .select(F.lit(d).alias("name"), "count") for d in unchecked])
+            # One row per dimension.
+            for row in counts.collect():
+                df = self.table(row["name"])
+                self._small[row["name"]] = F.broadcast(df) if row["count"] <= BROADCAST_MAX_ROWS else df
         if name not in self._small:
             self._small[name] = checked_broadcast(self.table(name))
         return self._small[name]

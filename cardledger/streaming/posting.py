@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cardledger import schemas
+from cardledger.functions.frames import empty as empty_frame
 from cardledger.functions.joins import checked_broadcast, restrict_to_keys
 from cardledger.operators import posting
 from cardledger.sources.tables import Ledger
@@ -51,7 +52,7 @@ def _read_epochs(spark: SparkSession, path: str, schema: T.StructType, before: i
     try:
         df = spark.read.schema(full).parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], full)
+        return empty_frame(spark, full)
     return df if before is None else df.where(F.col("epoch") < before)
 
 
@@ -230,5 +231,4 @@ def drain(spark: SparkSession, base: Ledger, sources: dict[str, str], out: str)
     last = epochs.agg(F.max("epoch")).first()[0]
     if last is None:
         return
-    empty = spark.createDataFrame([], schema)
-    post_epoch(ledger, empty, int(last) + 1, kinds, True, final=True)
+    post_epoch(ledger, empty_frame(spark, schema), int(last) + 1, kinds, True, final=True)
