@@ -1,9 +1,9 @@
 """Published snapshots of a table, switched atomically through a manifest.
 
-A snapshot's rows are stored under ``<root>/data/<run>/_bucket=<b>/``, where
-the bucket is ``pmod(hash(member_no), buckets)``: the same hash Spark uses to
-shuffle by ``member_no``, so rows coming out of a join on ``member_no`` are
-usually already grouped by bucket and each bucket is written by one task.
+A snapshot's rows are stored under ``<root>/data/<run>/_bucket=<b>/``. The
+writer chooses the bucket of each row (by default ``pmod(hash(key), buckets)``,
+the hash Spark shuffles with, so rows that come out of a shuffle on the key
+are already grouped by bucket and each bucket is written by one task).
 
 ``<root>/manifest`` is an append-only Parquet table with one row per bucket
 and published version: ``version, bucket, buckets, path``. A publish first
@@ -70,9 +70,15 @@ def read_published(spark: SparkSession, root: str, schema: T.StructType) -> Data
 
 
 def write_buckets(df: DataFrame, root: str, key: str, buckets: int) -> dict[int, str]:
-    """Write ``df`` into a new run folder split by bucket; return the bucket paths written."""
+    """Write ``df`` into a new run folder split by bucket; return the bucket paths written.
+
+    Rows that already carry a ``_bucket`` column keep it; otherwise the bucket
+    is computed from ``key``.
+    """
     data = f"{root}/data/{new_run_id()}"
-    df.withColumn("_bucket", bucket_of(key, buckets)).write.partitionBy("_bucket").parquet(data)
+    if "_bucket" not in df.columns:
+        df = df.withColumn("_bucket", bucket_of(key, buckets))
+    df.write.partitionBy("_bucket").parquet(data)
     spark = df.sparkSession
     # Listing partition values reads only folder names, not data.
     present = spark.read.parquet(data).select("_bucket").distinct().collect()

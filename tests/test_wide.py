@@ -16,8 +16,9 @@ from tests.compare import duckdb_over
 from tests.edge_ledger import edge_ledger
 
 
-def test_edge_ledger_wide_rows(spark):
-    rows = wide.denormalized_payment_info(edge_ledger(spark)).collect()
+@pytest.mark.parametrize("rows_per_task", [wide.ROWS_PER_TASK, 2])
+def test_edge_ledger_wide_rows(spark, rows_per_task):
+    rows = wide.denormalized_payment_info(edge_ledger(spark), rows_per_task).collect()
     assert len(rows) == 18
     kinds = [r["operation_type"] for r in rows]
     assert kinds.count("payment") == 12 and kinds.count("charge") == 6
@@ -66,8 +67,10 @@ def _fingerprint_spark(df):
     return tuple(df.sparkSession.sql(FINGERPRINT).first())
 
 
-def test_wide_matches_sql_fingerprint(spark, sf_small):
-    got = _fingerprint_spark(jobs.denormalized_payment_info(spark, sf_small))
+@pytest.mark.parametrize("rows_per_task", [wide.ROWS_PER_TASK, 2000])
+def test_wide_matches_sql_fingerprint(spark, sf_small, rows_per_task):
+    # A small task size salts the busiest members across several tasks.
+    got = _fingerprint_spark(wide.denormalized_payment_info(read_ledger(spark, sf_small), rows_per_task))
     con = duckdb_over(sf_small)
     con.execute(f"CREATE VIEW wide AS {reference_sql('denormalized_payment_info')}")
     want = con.execute(FINGERPRINT).fetchone()
@@ -84,9 +87,13 @@ def test_refresh_is_idempotent_and_incremental_matches_full(spark, sf_small, scr
     posted = write_posting(result, os.path.join(scratch, "posted"))
     updated = jobs.refresh_members(posted, result.touched_members, root)
     full = wide.denormalized_payment_info(posted)
+
+    def row_hashes(df):
+        return df.select(F.xxhash64(*df.columns).alias("h"))
+
     assert updated.count() == full.count()
-    assert updated.exceptAll(full).count() == 0
-    assert full.exceptAll(updated).count() == 0
+    assert row_hashes(updated).exceptAll(row_hashes(full)).count() == 0
+    assert row_hashes(full).exceptAll(row_hashes(updated)).count() == 0
     # Buckets without a touched member still point at the first snapshot's files.
     from cardledger.sources import snapshots
     current = snapshots.latest(spark, root)
