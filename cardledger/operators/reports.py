@@ -224,3 +224,31 @@ def recent_payment_activity(ledger: Ledger, as_of: str | date) -> DataFrame:
         F.col("amount_30d").cast(money.SUM_TYPE).alias("amount_30d"),
         "last_payment_dt",
         F.datediff(F.lit(d), F.to_date("last_payment_dt")).cast("int").alias("days_since_last"))
+
+
+def statement_payment_status(ledger: Ledger) -> DataFrame:
+    """Each statement against the payments that carry its number.
+
+    Payments are aggregated per statement number first (payments without one
+    are dropped before the shuffle), then joined to the statements.
+    ``status`` is ``unpaid`` (nothing paid), ``partial`` (less than the
+    statement amount), ``paid`` (exactly the amount) or ``overpaid``;
+    ``paid_late`` tells whether the last payment came after the due date.
+    """
+    paid = (ledger.payment.where(F.col("statement_no").isNotNull())
+            .groupBy("statement_no")
+            .agg(F.count(F.lit(1)).alias("payment_count"),
+                 F.sum("payment_amt").alias("paid_amt"),
+                 F.max("payment_dt").alias("last_payment_dt")))
+    joined = ledger.statement.join(paid, "statement_no", "left")
+    paid_amt = F.coalesce(F.col("paid_amt"), money.zero())
+    status = (F.when(paid_amt <= 0, F.lit("unpaid"))
+              .when(paid_amt < F.col("statement_amt"), F.lit("partial"))
+              .when(paid_amt == F.col("statement_amt"), F.lit("paid"))
+              .when(paid_amt > F.col("statement_amt"), F.lit("overpaid")))
+    return joined.select(
+        "statement_no", "member_no", "statement_dt", "due_dt", "statement_amt",
+        F.coalesce("payment_count", F.lit(0)).cast("bigint").alias("payment_count"),
+        paid_amt.cast(money.SUM_TYPE).alias("paid_amt"),
+        "last_payment_dt", status.alias("status"),
+        (F.col("last_payment_dt") > F.col("due_dt")).alias("paid_late"))

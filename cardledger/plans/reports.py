@@ -72,3 +72,8 @@ def monthly_ledger_summary(spark: SparkSession, folder: str) -> DataFrame:
 def recent_payment_activity(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Each member's payments in the 30 days up to ``as_of`` and days since the last one."""
     return reports.recent_payment_activity(read_ledger(spark, folder), as_of)
+
+
+def statement_payment_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Each statement with what its payments paid: unpaid, partial, paid or overpaid, and lateness."""
+    return reports.statement_payment_status(read_ledger(spark, folder))

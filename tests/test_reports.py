@@ -26,6 +26,7 @@ JOBS = {
     "category_month_over_month": reports.category_month_over_month,
     "monthly_ledger_summary": reports.monthly_ledger_summary,
     "recent_payment_activity": reports.recent_payment_activity,
+    "statement_payment_status": reports.statement_payment_status,
 }
 
 
