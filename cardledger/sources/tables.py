@@ -76,6 +76,11 @@ class Ledger:
             self._small[name] = checked_broadcast(self.table(name))
         return self._small[name]
 
+    def is_small(self, name: str) -> bool:
+        """Whether dimension ``name`` passed the broadcast size check."""
+        dim = self.dim(name)
+        return dim is not self.table(name)
+
     def with_tables(self, **tables: DataFrame) -> "Ledger":
         """A new ledger with some tables replaced (dimension checks kept)."""
         kept = {k: v for k, v in self._small.items()

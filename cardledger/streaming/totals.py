@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from cardledger import schemas
 from cardledger.functions import calendar, money
+from cardledger.functions.joins import checked_broadcast
 from cardledger.sources import snapshots
 
 
@@ -56,7 +57,9 @@ def start_category_totals(spark: SparkSession, charge_source: str, category: Dat
     without charges are published with zeros.
     """
     charges = table_stream(spark, charge_source, schemas.CHARGE, max_files_per_trigger)
-    running = (charges.where(F.col("category_no").isNotNull())
+    # Only known categories are kept, so the state holds at most one row per category.
+    known = checked_broadcast(category.select("category_no"))
+    running = (charges.join(known, "category_no", "left_semi")
                .groupBy("category_no")
                .agg(F.count(F.lit(1)).alias("charge_count"),
                     F.sum("charge_amt").alias("total_charges"),
@@ -64,7 +67,7 @@ def start_category_totals(spark: SparkSession, charge_source: str, category: Dat
     names = category.select("category_no", "category_desc")
 
     def shape(batch: DataFrame) -> DataFrame:
-        return (names.join(F.broadcast(batch), "category_no", "left").select(
+        return (names.join(batch, "category_no", "left").select(
             "category_no", "category_desc",
             F.coalesce("charge_count", F.lit(0)).cast("bigint").alias("charge_count"),
             F.coalesce("total_charges", F.lit(0)).cast(money.SUM_TYPE).alias("total_charges"),
