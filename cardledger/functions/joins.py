@@ -40,7 +40,13 @@ def restrict_to_keys(table: DataFrame, keys: DataFrame, key: str,
     """
     wanted = keys.select(key).where(F.col(key).isNotNull()).distinct()
     if small is None:
-        wanted = checked_broadcast(wanted)
-    elif small:
+        small = row_count_at_most(wanted, BROADCAST_MAX_ROWS)
+    if small:
+        # The keys' range, pushed into the scan, lets Parquet skip row groups
+        # whose min/max statistics lie outside it before anything is joined.
+        low, high = wanted.agg(F.min(key), F.max(key)).first()
+        if low is None:
+            return table.where(F.lit(False))
+        table = table.where(F.col(key).between(low, high))
         wanted = F.broadcast(wanted)
     return table.join(wanted, key, "left_semi")
