@@ -1,9 +1,9 @@
 """The five-part consistency audit: balances and orphaned records.
 
 Each check is a plan over the base tables; the report evaluates all four
-counts in one job. Orphan checks split off rows with a NULL member first:
-they can never match, and sending them through the join would put every
-NULL key into a single shuffle partition.
+counts in one job. Orphan checks compare distinct member numbers, not rows,
+with the member table: rows with a NULL member can never match and are taken
+directly, and a member holding a third of all rows is one value among many.
 """
 
 from __future__ import annotations
@@ -12,15 +12,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.functions import money
+from cardledger.functions.joins import checked_broadcast
 from cardledger.operators.activity import charge_totals, payment_totals
 from cardledger.sources.tables import Ledger
 
 
 def rows_without_parent(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """Rows of ``child`` whose ``key`` is NULL or absent from ``parent.key``."""
-    keyed = child.where(F.col(key).isNotNull())
-    missing = keyed.join(parent.select(key), key, "left_anti")
-    return child.where(F.col(key).isNull()).unionByName(missing)
+    """Rows of ``child`` whose ``key`` is NULL or absent from ``parent.key``.
+
+    Only the child's distinct key values are shuffled and compared with the
+    parent keys; the (usually few) unknown values are then broadcast, after a
+    size check, to pick the child rows out of a plain scan. A value held by a
+    third of the child rows never lands in one join task.
+    """
+    values = child.select(key).where(F.col(key).isNotNull()).distinct()
+    unknown = checked_broadcast(values.join(parent.select(key), key, "left_anti"))
+    return child.where(F.col(key).isNull()).unionByName(child.join(unknown, key, "left_semi"))
+
+
+def count_without_parent(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """One row ``n``: how many ``child`` rows have a NULL or unknown ``key``.
+
+    Counts per key value first (map-side), so no child row is joined at all.
+    """
+    per_value = child.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    missing = per_value.where(F.col(key).isNull()).unionByName(
+        per_value.where(F.col(key).isNotNull()).join(parent.select(key), key, "left_anti"))
+    return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("n"))
 
 
 def balance_mismatch(ledger: Ledger) -> DataFrame:
@@ -59,10 +77,14 @@ def audit_report(ledger: Ledger) -> DataFrame:
     The four counts are packed into one row of at most four elements, so the
     total is taken without evaluating any check twice.
     """
+    member = ledger.member
     counts = (_count(balance_mismatch(ledger), 1)
-              .unionByName(_count(orphan_charges(ledger), 2))
-              .unionByName(_count(orphan_payments(ledger), 3))
-              .unionByName(_count(orphan_statements(ledger), 4)))
+              .unionByName(count_without_parent(ledger.charge, member, "member_no")
+                           .select(F.lit(2).alias("step"), "n"))
+              .unionByName(count_without_parent(ledger.payment, member, "member_no")
+                           .select(F.lit(3).alias("step"), "n"))
+              .unionByName(count_without_parent(ledger.statement, member, "member_no")
+                           .select(F.lit(4).alias("step"), "n")))
     packed = counts.groupBy().agg(
         F.sort_array(F.collect_list(F.struct("step", "n"))).alias("checks"),
         F.sum("n").alias("total"))

@@ -11,6 +11,6 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     """The SQL statement of what job ``name`` returns, from ``<name>.sql``."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()

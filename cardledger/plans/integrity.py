@@ -10,8 +10,8 @@ from cardledger.session import run_folder
 from cardledger.sources import tables
 from cardledger.sources.tables import read_ledger, read_table
 
-# The charge cap of the original clean-up script, which removed charges
-# numbered above it to keep its tables small.
+# Default charge cap: the clean-up keeps charges numbered up to this value, to
+# make a small working copy of the ledger.
 DEFAULT_CHARGE_CAP = 100000
 
 # Example arguments for the region jobs, used when none are given.

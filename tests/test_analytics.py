@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from cardledger.plans import analytics, reference_sql
+from cardledger.plans import analytics, result_sql
 from tests.compare import assert_same_rows, duckdb_over
 
 
@@ -16,7 +16,7 @@ from tests.compare import assert_same_rows, duckdb_over
 def test_active_members_match_exact_counts(spark, request, which):
     folder = request.getfixturevalue(which)
     assert_same_rows(analytics.monthly_active_members_approx(spark, folder), folder,
-                     reference_sql("monthly_active_members_approx"))
+                     result_sql("monthly_active_members_approx"))
 
 
 @pytest.mark.parametrize("which", ["sf_small", "odd"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardledger.functions.numbering import number_in_order
 from cardledger.operators import billing
 from cardledger.plans import billing as jobs
-from cardledger.plans import reference_sql
+from cardledger.plans import result_sql
 from cardledger.session import Stages
 from cardledger.sources.tables import read_ledger
 from tests.compare import assert_same_rows
@@ -18,9 +18,9 @@ from tests.compare import assert_same_rows
 def test_statements_and_stamps_match_sql(spark, request, scratch, which):
     folder = request.getfixturevalue(which)
     assert_same_rows(jobs.generate_statements(spark, folder, out_folder=scratch), folder,
-                     reference_sql("generate_statements"))
+                     result_sql("generate_statements"))
     assert_same_rows(spark.read.parquet(f"{scratch}/stamped_charges.parquet"), folder,
-                     reference_sql("link_billed_charges"))
+                     result_sql("link_billed_charges"))
 
 
 def test_second_run_bills_nothing(spark, odd):

@@ -6,7 +6,7 @@ import pytest
 
 from cardledger.operators import integrity
 from cardledger.plans import integrity as jobs
-from cardledger.plans import reference_sql
+from cardledger.plans import result_sql
 from cardledger.sources.tables import read_ledger
 from tests.compare import assert_same_rows
 
@@ -23,7 +23,7 @@ JOBS = {
 @pytest.mark.parametrize("which", ["sf_small", "odd"])
 def test_matches_sql(spark, request, name, which):
     folder = request.getfixturevalue(which)
-    assert_same_rows(JOBS[name](spark, folder), folder, reference_sql(name))
+    assert_same_rows(JOBS[name](spark, folder), folder, result_sql(name))
 
 
 def test_seeded_violations_are_found(spark, sf_small):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cardledger.plans import audit, reference_sql, reports
+from cardledger.plans import audit, result_sql, reports
 from tests.compare import assert_same_rows
 
 JOBS = {
@@ -34,7 +34,7 @@ JOBS = {
 @pytest.mark.parametrize("which", ["sf_small", "odd"])
 def test_report_matches_sql(spark, request, name, which):
     folder = request.getfixturevalue(which)
-    assert_same_rows(JOBS[name](spark, folder), folder, reference_sql(name))
+    assert_same_rows(JOBS[name](spark, folder), folder, result_sql(name))
 
 
 def test_audit_report_wording_when_clean(spark, sf_small):

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cardledger.operators import posting, views
-from cardledger.plans import reference_sql
+from cardledger.plans import result_sql
 from cardledger.plans import posting as batch_jobs
 from cardledger.plans import streams
 from cardledger.sources.tables import read_ledger, read_requests
@@ -91,7 +91,7 @@ def test_category_totals_stream_with_restart(spark, odd, scratch):
 
 def test_monthly_payment_totals_stream(spark, odd):
     assert_same_rows(streams.stream_monthly_payment_totals(spark, odd), odd,
-                     reference_sql("stream_monthly_payment_totals"))
+                     result_sql("stream_monthly_payment_totals"))
 
 
 def test_request_streams_follow_call_order(spark, sf_small, scratch):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardledger.operators import posting, views, wide
-from cardledger.plans import reference_sql
+from cardledger.plans import result_sql
 from cardledger.plans import wide as jobs
 from cardledger.plans.posting import REQUEST_KINDS, write_posting
 from cardledger.sources.tables import read_ledger, read_requests
@@ -72,7 +72,7 @@ def test_wide_matches_sql_fingerprint(spark, sf_small, rows_per_task):
     # A small task size salts the busiest members across several tasks.
     got = _fingerprint_spark(wide.denormalized_payment_info(read_ledger(spark, sf_small), rows_per_task))
     con = duckdb_over(sf_small)
-    con.execute(f"CREATE VIEW wide AS {reference_sql('denormalized_payment_info')}")
+    con.execute(f"CREATE VIEW wide AS {result_sql('denormalized_payment_info')}")
     want = con.execute(FINGERPRINT).fetchone()
     assert [float(x) for x in got] == [float(x) for x in want]
 
