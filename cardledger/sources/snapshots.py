@@ -78,7 +78,10 @@ def write_buckets(df: DataFrame, root: str, key: str, buckets: int) -> dict[int,
     data = f"{root}/data/{new_run_id()}"
     if "_bucket" not in df.columns:
         df = df.withColumn("_bucket", bucket_of(key, buckets))
-    df.write.partitionBy("_bucket").parquet(data)
+    # The write sorts each task's rows by bucket anyway; sorting by key within
+    # the bucket as well gives each row group a narrow key range, so lookups
+    # by key skip most row groups.
+    df.sortWithinPartitions("_bucket", key).write.partitionBy("_bucket").parquet(data)
     spark = df.sparkSession
     # Listing partition values reads only folder names, not data.
     present = spark.read.parquet(data).select("_bucket").distinct().collect()
