@@ -39,14 +39,15 @@ def restrict_to_keys(table: DataFrame, keys: DataFrame, key: str,
     bounded the size of ``keys``; otherwise it is counted here.
     """
     wanted = keys.select(key).where(F.col(key).isNotNull()).distinct()
+    # One small job gives the key range (and the key count, when not already bounded).
     if small is None:
-        small = row_count_at_most(wanted, BROADCAST_MAX_ROWS)
-    if small:
-        # The keys' range, pushed into the scan, lets Parquet skip row groups
-        # whose min/max statistics lie outside it before anything is joined.
+        n, low, high = wanted.agg(F.count(F.lit(1)), F.min(key), F.max(key)).first()
+        small = n <= BROADCAST_MAX_ROWS
+    else:
         low, high = wanted.agg(F.min(key), F.max(key)).first()
-        if low is None:
-            return table.where(F.lit(False))
-        table = table.where(F.col(key).between(low, high))
-        wanted = F.broadcast(wanted)
-    return table.join(wanted, key, "left_semi")
+    if low is None:
+        return table.where(F.lit(False))
+    # The keys' range, pushed into the scan, lets Parquet skip row groups
+    # whose min/max statistics lie outside it before anything is joined.
+    table = table.where(F.col(key).between(low, high))
+    return table.join(F.broadcast(wanted) if small else wanted, key, "left_semi")
