@@ -12,7 +12,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def as_date(value: str | date | datetime) -> date:
+def as_date(value: str | date | datetime | None) -> date:
+    """A date from a date, timestamp or ISO text; ``None`` means today, the clock's date."""
+    if value is None:
+        return date.today()
     if isinstance(value, datetime):
         return value.date()
     if isinstance(value, date):

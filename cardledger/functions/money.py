@@ -25,17 +25,6 @@ def to_cents(amount: Column) -> Column:
     return F.round(amount, 2).cast(MONEY)
 
 
-def total(amount: str | Column) -> Column:
-    """Exact sum of money, NULLs ignored, 0 when there is nothing to add."""
-    return F.coalesce(F.sum(amount), F.lit(0).cast(SUM_TYPE))
-
-
-def sum_or_null_if_any_null(amount: str | Column) -> Column:
-    """Sum that is NULL as soon as one input is NULL, as a chain of ``a + b`` would be."""
-    col = F.col(amount) if isinstance(amount, str) else amount
-    return F.when(F.count_if(col.isNull()) > 0, F.lit(None)).otherwise(F.sum(col))
-
-
 def mean(amount: str | Column) -> Column:
     """Exact mean of non-NULL money, as ``decimal(23,8)``."""
     return F.avg(amount)

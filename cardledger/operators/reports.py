@@ -204,7 +204,7 @@ def monthly_ledger_summary(ledger: Ledger) -> DataFrame:
             .withColumn("cumulative_net", F.sum("net").over(so_far).cast("decimal(38,4)")))
 
 
-def recent_payment_activity(ledger: Ledger, as_of: str | date) -> DataFrame:
+def recent_payment_activity(ledger: Ledger, as_of: str | date | None) -> DataFrame:
     """Payments in the 30 days up to ``as_of`` per known member, and days since the last one."""
     d = calendar.as_date(as_of)
     start, end = calendar.day_start(d, -30), calendar.day_start(d, 1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardledger.operators import billing
-from cardledger.plans.posting import post_request_log, write_posting
+from cardledger.plans.posting import post_request_log
 from cardledger.session import Stages, run_folder, table_path, write_table
 from cardledger.sources.tables import Ledger, read_ledger
 
@@ -52,7 +52,3 @@ def month_end_close(spark: SparkSession, folder: str, statement_dt: str = DEFAUL
     posted = post_request_log(spark, folder, out)
     _, statements = _bill(spark, posted, statement_dt, out)
     return statements
-
-
-__all__ = ["generate_statements", "link_billed_charges", "month_end_close", "write_billing",
-           "write_posting", "DEFAULT_STATEMENT_DT"]

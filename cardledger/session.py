@@ -9,7 +9,6 @@ mode do we create a private folder, as a development convenience.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from datetime import datetime, timezone
@@ -98,21 +97,3 @@ class Stages:
     def __call__(self, df: DataFrame, name: str) -> DataFrame:
         self.count += 1
         return write_table(df, f"{self.root}/{self.count:02d}-{name}.parquet")
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_fs_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, for local and cluster file systems."""
-    if is_local_path(path):
-        return os.path.exists(local_fs_path(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))

@@ -74,7 +74,7 @@ class StreamLedger:
                                T.StructField("reject_reason", T.StringType())])
         return self._epochs("outcomes", schema, before).where(F.col("kind") == kind)
 
-    def as_of(self, epoch: int, requests: DataFrame) -> Ledger:
+    def as_of(self, epoch: int) -> Ledger:
         """The ledger that micro-batch ``epoch`` starts from, for the members it may touch."""
         new_members = self._epochs("new_members", schemas.MEMBER, epoch).drop("epoch")
         updates = self._epochs("member_updates", schemas.MEMBER, epoch)
@@ -89,7 +89,6 @@ class StreamLedger:
             self._epochs("new_charges", schemas.CHARGE, epoch).drop("epoch"))
         payments = self.base.payment.select(*posting.PAYMENT_COLUMNS).unionByName(
             self._epochs("new_payments", schemas.PAYMENT, epoch).drop("epoch"))
-        del requests
         return self.base.with_tables(member=current, charge=charges, payment=payments)
 
     def write_epoch(self, epoch: int, result: posting.Posting) -> None:
@@ -197,7 +196,7 @@ def post_epoch(stream_ledger: StreamLedger, batch: DataFrame, epoch: int,
     for kind, req in requests.items():
         done = stream_ledger.outcomes(kind, epoch).select("seq")
         fresh[kind] = req.join(restrict_to_keys(done, req, "seq"), "seq", "left_anti")
-    ledger = stream_ledger.as_of(epoch, ready)
+    ledger = stream_ledger.as_of(epoch)
     result = posting.post_requests(ledger, **fresh)
     stream_ledger.write_epoch(epoch, result)
 

@@ -65,7 +65,7 @@ def test_payment_stream_survives_restart_and_replay(spark, odd, scratch):
     os.remove(f"{scratch}/checkpoint/commits/{commits[-1]}")
     _run_payments(spark, base, src, scratch)
     assert _rows(state.final_outcomes("payment_requests")) == _rows(want.payment_outcomes)
-    members = state.as_of(2 ** 62, None).member.select("member_no", "curr_balance")
+    members = state.as_of(2 ** 62).member.select("member_no", "curr_balance")
     assert _rows(members) == _rows(want.ledger.member.select("member_no", "curr_balance"))
 
 
