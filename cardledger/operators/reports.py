@@ -252,3 +252,26 @@ def statement_payment_status(ledger: Ledger) -> DataFrame:
         paid_amt.cast(money.SUM_TYPE).alias("paid_amt"),
         "last_payment_dt", status.alias("status"),
         (F.col("last_payment_dt") > F.col("due_dt")).alias("paid_late"))
+
+
+def overdue_statements(ledger: Ledger, as_of: str | date | None) -> DataFrame:
+    """Statements due before ``as_of`` whose payments by that day fall short of the amount.
+
+    Payments count when they carry the statement's number and were made before
+    the end of the reporting date. Both date filters reach the Parquet scans;
+    payments are aggregated per statement before the join.
+    """
+    d = calendar.as_date(as_of)
+    day, next_day = calendar.day_start(d), calendar.day_start(d, 1)
+    paid = (ledger.payment
+            .where(F.col("statement_no").isNotNull() & (F.col("payment_dt") < calendar.ts_literal(next_day)))
+            .groupBy("statement_no")
+            .agg(F.sum("payment_amt").alias("_paid")))
+    due = ledger.statement.where(F.col("due_dt") < calendar.ts_literal(day))
+    paid_amt = F.coalesce(F.col("_paid"), money.zero())
+    return (due.join(paid, "statement_no", "left")
+            .where(paid_amt < F.col("statement_amt"))
+            .select("statement_no", "member_no", "due_dt", "statement_amt",
+                    paid_amt.cast(money.SUM_TYPE).alias("paid_amt"),
+                    (F.col("statement_amt") - paid_amt).cast("decimal(30,4)").alias("shortfall"),
+                    F.datediff(F.lit(d), F.to_date("due_dt")).cast("int").alias("days_overdue")))

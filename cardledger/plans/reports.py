@@ -77,3 +77,8 @@ def recent_payment_activity(spark: SparkSession, folder: str, as_of: str = DEFAU
 def statement_payment_status(spark: SparkSession, folder: str) -> DataFrame:
     """Each statement with what its payments paid: unpaid, partial, paid or overpaid, and lateness."""
     return reports.statement_payment_status(read_ledger(spark, folder))
+
+
+def overdue_statements(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Statements past due on ``as_of`` whose payments so far fall short, with shortfall and days overdue."""
+    return reports.overdue_statements(read_ledger(spark, folder), as_of)

@@ -27,6 +27,7 @@ JOBS = {
     "monthly_ledger_summary": reports.monthly_ledger_summary,
     "recent_payment_activity": reports.recent_payment_activity,
     "statement_payment_status": reports.statement_payment_status,
+    "overdue_statements": reports.overdue_statements,
 }
 
 
