@@ -275,3 +275,27 @@ def overdue_statements(ledger: Ledger, as_of: str | date | None) -> DataFrame:
                     paid_amt.cast(money.SUM_TYPE).alias("paid_amt"),
                     (F.col("statement_amt") - paid_amt).cast("decimal(30,4)").alias("shortfall"),
                     F.datediff(F.lit(d), F.to_date("due_dt")).cast("int").alias("days_overdue")))
+
+
+def provider_region_summary(ledger: Ledger) -> DataFrame:
+    """Charges by the region of the provider that took them, one row per region.
+
+    Each charge gets its provider's region by a broadcast lookup; charges of
+    unknown or NULL providers count nowhere. Distinct charging members and
+    active providers are exact counts per region. Regions without charges show
+    zeros.
+    """
+    provider = ledger.dim("card_provider").select("provider_no", F.col("region_no"))
+    per_region = (ledger.charge.join(provider, "provider_no")
+                  .groupBy("region_no")
+                  .agg(F.count(F.lit(1)).alias("charge_count"),
+                       F.sum("charge_amt").alias("total_charges"),
+                       F.count_distinct("member_no").alias("member_count"),
+                       F.count_distinct("provider_no").alias("provider_count")))
+    return (ledger.dim("card_region").select("region_no", "region_name")
+            .join(per_region, "region_no", "left")
+            .select("region_no", "region_name",
+                    F.coalesce("provider_count", F.lit(0)).cast("bigint").alias("provider_count"),
+                    F.coalesce("member_count", F.lit(0)).cast("bigint").alias("member_count"),
+                    F.coalesce("charge_count", F.lit(0)).cast("bigint").alias("charge_count"),
+                    F.coalesce("total_charges", money.zero()).cast(money.SUM_TYPE).alias("total_charges")))

@@ -82,3 +82,8 @@ def statement_payment_status(spark: SparkSession, folder: str) -> DataFrame:
 def overdue_statements(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Statements past due on ``as_of`` whose payments so far fall short, with shortfall and days overdue."""
     return reports.overdue_statements(read_ledger(spark, folder), as_of)
+
+
+def provider_region_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Charges, charging members and active providers by the provider's region."""
+    return reports.provider_region_summary(read_ledger(spark, folder))

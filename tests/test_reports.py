@@ -28,6 +28,7 @@ JOBS = {
     "recent_payment_activity": reports.recent_payment_activity,
     "statement_payment_status": reports.statement_payment_status,
     "overdue_statements": reports.overdue_statements,
+    "provider_region_summary": reports.provider_region_summary,
 }
 
 
