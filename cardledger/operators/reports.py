@@ -299,3 +299,34 @@ def provider_region_summary(ledger: Ledger) -> DataFrame:
                     F.coalesce("member_count", F.lit(0)).cast("bigint").alias("member_count"),
                     F.coalesce("charge_count", F.lit(0)).cast("bigint").alias("charge_count"),
                     F.coalesce("total_charges", money.zero()).cast(money.SUM_TYPE).alias("total_charges")))
+
+
+def member_lifetime_value(ledger: Ledger, as_of: str | date | None) -> DataFrame:
+    """Per member: tenure, lifetime charges and payments, monthly charge rate, statements paid in full.
+
+    ``tenure_months`` is the whole months from ``issue_dt`` to ``as_of``;
+    ``active_months`` the calendar months with a charge; ``avg_monthly_charges``
+    lifetime charges over active months (NULL without any); a statement counts
+    as paid in full when the payments carrying its number reach its amount.
+    Every fact table is aggregated per member (or per statement) before joining.
+    """
+    d = calendar.as_date(as_of)
+    totals = member_totals(ledger.member, ledger.charge, ledger.payment, ("issue_dt",))
+    months = (ledger.charge.where(F.col("member_no").isNotNull() & F.col("charge_dt").isNotNull())
+              .select("member_no", calendar.month_label("charge_dt").alias("month")).distinct()
+              .groupBy("member_no").agg(F.count(F.lit(1)).alias("active_months")))
+    status = statement_payment_status(ledger).where(F.col("member_no").isNotNull())
+    statements = status.groupBy("member_no").agg(
+        F.count(F.lit(1)).alias("statements"),
+        F.count_if(F.col("status").isin("paid", "overpaid")).alias("statements_paid_in_full"))
+    charges = F.coalesce("charge_sum", money.zero())
+    joined = totals.join(months, "member_no", "left").join(statements, "member_no", "left")
+    return joined.select(
+        "member_no",
+        F.floor(F.months_between(F.lit(d), F.to_date("issue_dt"))).cast("int").alias("tenure_months"),
+        charges.cast(money.SUM_TYPE).alias("total_charges"),
+        F.coalesce("payment_sum", money.zero()).cast(money.SUM_TYPE).alias("total_payments"),
+        F.coalesce("active_months", F.lit(0)).cast("bigint").alias("active_months"),
+        F.try_divide(charges, F.col("active_months")).cast(money.MEAN_TYPE).alias("avg_monthly_charges"),
+        F.coalesce("statements", F.lit(0)).cast("bigint").alias("statements"),
+        F.coalesce("statements_paid_in_full", F.lit(0)).cast("bigint").alias("statements_paid_in_full"))

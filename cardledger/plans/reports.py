@@ -87,3 +87,8 @@ def overdue_statements(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS
 def provider_region_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Charges, charging members and active providers by the provider's region."""
     return reports.provider_region_summary(read_ledger(spark, folder))
+
+
+def member_lifetime_value(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Tenure, lifetime totals, monthly charge rate and statements paid in full per member."""
+    return reports.member_lifetime_value(read_ledger(spark, folder), as_of)

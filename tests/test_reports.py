@@ -29,6 +29,7 @@ JOBS = {
     "statement_payment_status": reports.statement_payment_status,
     "overdue_statements": reports.overdue_statements,
     "provider_region_summary": reports.provider_region_summary,
+    "member_lifetime_value": reports.member_lifetime_value,
 }
 
 
