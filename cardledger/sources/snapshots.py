@@ -83,8 +83,11 @@ def write_buckets(df: DataFrame, root: str, key: str, buckets: int) -> dict[int,
     # by key skip most row groups.
     df.sortWithinPartitions("_bucket", key).write.partitionBy("_bucket").parquet(data)
     spark = df.sparkSession
-    # Listing partition values reads only folder names, not data.
-    present = spark.read.parquet(data).select("_bucket").distinct().collect()
+    try:
+        # One value per bucket written: at most ``buckets`` rows.
+        present = spark.read.parquet(data).select("_bucket").distinct().collect()
+    except AnalysisException:
+        return {}  # nothing was written
     return {int(r["_bucket"]): f"{data}/_bucket={int(r['_bucket'])}" for r in present}
 
 

@@ -99,3 +99,14 @@ def test_refresh_is_idempotent_and_incremental_matches_full(spark, sf_small, scr
     current = snapshots.latest(spark, root)
     assert current.version == 3
     assert any("_bucket=" in p for p in current.paths.values())
+
+
+def test_refresh_with_no_touched_member_keeps_snapshot(spark, sf_small, scratch):
+    from cardledger.sources import snapshots
+    root = os.path.join(scratch, "published")
+    ledger = read_ledger(spark, sf_small)
+    first = _fingerprint_spark(jobs.refresh_denormalized(spark, sf_small, root))
+    nobody = ledger.member.select("member_no").where(F.lit(False))
+    after = _fingerprint_spark(jobs.refresh_members(ledger, nobody, root))
+    assert after == first
+    assert snapshots.latest(spark, root).version == 1
