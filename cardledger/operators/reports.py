@@ -330,3 +330,36 @@ def member_lifetime_value(ledger: Ledger, as_of: str | date | None) -> DataFrame
         F.try_divide(charges, F.col("active_months")).cast(money.MEAN_TYPE).alias("avg_monthly_charges"),
         F.coalesce("statements", F.lit(0)).cast("bigint").alias("statements"),
         F.coalesce("statements_paid_in_full", F.lit(0)).cast("bigint").alias("statements_paid_in_full"))
+
+
+def payment_delinquency_by_region(ledger: Ledger) -> DataFrame:
+    """Per member region and statement month: statements, those not paid in full by their due date, share.
+
+    A statement is paid on time when the payments carrying its number and
+    made at or before its due date reach its amount (and are positive).
+    Statements are first counted per (member, month), so the join with the
+    member table for the region sees one row per member and month. Members
+    with a NULL or unknown region, and statements of unknown members, fall
+    under region NULL.
+    """
+    due = ledger.statement.select("statement_no", "due_dt")
+    on_time = (ledger.payment.where(F.col("statement_no").isNotNull())
+               .select("statement_no", "payment_dt", "payment_amt")
+               .join(due, "statement_no")
+               .where(F.col("payment_dt") <= F.col("due_dt"))
+               .groupBy("statement_no").agg(F.sum("payment_amt").alias("_paid")))
+    paid = F.coalesce(F.col("_paid"), money.zero())
+    late = ~F.coalesce((paid > 0) & (paid >= F.col("statement_amt")), F.lit(False))
+    per_member_month = (ledger.statement.where(F.col("statement_dt").isNotNull())
+                        .join(on_time, "statement_no", "left")
+                        .groupBy("member_no", calendar.month_label("statement_dt").alias("month"))
+                        .agg(F.count(F.lit(1)).alias("_n"), F.count_if(late).alias("_late")))
+    regions = ledger.member.select("member_no", "region_no")
+    per_region = (per_member_month.join(regions, "member_no", "left")
+                  .groupBy("region_no", "month")
+                  .agg(F.sum("_n").alias("statement_count"), F.sum("_late").alias("not_paid_on_time")))
+    return per_region.select(
+        "region_no", "month",
+        F.col("statement_count").cast("bigint").alias("statement_count"),
+        F.col("not_paid_on_time").cast("bigint").alias("not_paid_on_time"),
+        (F.col("not_paid_on_time") / F.col("statement_count")).cast("double").alias("delinquency_rate"))

@@ -92,3 +92,8 @@ def provider_region_summary(spark: SparkSession, folder: str) -> DataFrame:
 def member_lifetime_value(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Tenure, lifetime totals, monthly charge rate and statements paid in full per member."""
     return reports.member_lifetime_value(read_ledger(spark, folder), as_of)
+
+
+def payment_delinquency_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of statements not paid in full by their due date, per member region and statement month."""
+    return reports.payment_delinquency_by_region(read_ledger(spark, folder))

@@ -30,6 +30,7 @@ JOBS = {
     "overdue_statements": reports.overdue_statements,
     "provider_region_summary": reports.provider_region_summary,
     "member_lifetime_value": reports.member_lifetime_value,
+    "payment_delinquency_by_region": reports.payment_delinquency_by_region,
 }
 
 
