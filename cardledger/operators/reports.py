@@ -363,3 +363,26 @@ def payment_delinquency_by_region(ledger: Ledger) -> DataFrame:
         F.col("statement_count").cast("bigint").alias("statement_count"),
         F.col("not_paid_on_time").cast("bigint").alias("not_paid_on_time"),
         (F.col("not_paid_on_time") / F.col("statement_count")).cast("double").alias("delinquency_rate"))
+
+
+EXPIRY_WINDOW_DAYS = 90  # days ahead of the reporting date that count as "expiring soon"
+
+
+def card_expiry_report(ledger: Ledger, as_of: str | date | None, days: int = EXPIRY_WINDOW_DAYS) -> DataFrame:
+    """Members, corporations and providers expiring within ``days`` from ``as_of``, by region.
+
+    An entity counts when ``as_of <= expr_dt < as_of + days`` (midnights).
+    Each table is filtered in its scan and counted per region by a partial
+    aggregate; a member's region is its own ``region_no`` (NULL when missing).
+    """
+    d = calendar.as_date(as_of)
+    start, end = calendar.day_start(d), calendar.day_start(d, days)
+
+    def expiring(df: DataFrame, entity: str) -> DataFrame:
+        return (df.where(calendar.in_range(F.col("expr_dt"), start, end))
+                .groupBy("region_no").agg(F.count(F.lit(1)).alias("expiring"))
+                .select(F.lit(entity).alias("entity"), "region_no", "expiring"))
+
+    return (expiring(ledger.member, "member")
+            .unionByName(expiring(ledger.corporation, "corporation"))
+            .unionByName(expiring(ledger.provider, "provider")))

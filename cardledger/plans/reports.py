@@ -97,3 +97,8 @@ def member_lifetime_value(spark: SparkSession, folder: str, as_of: str = DEFAULT
 def payment_delinquency_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Share of statements not paid in full by their due date, per member region and statement month."""
     return reports.payment_delinquency_by_region(read_ledger(spark, folder))
+
+
+def card_expiry_report(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Members, corporations and providers expiring in the 90 days from ``as_of``, by region."""
+    return reports.card_expiry_report(read_ledger(spark, folder), as_of)

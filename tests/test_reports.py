@@ -31,6 +31,7 @@ JOBS = {
     "provider_region_summary": reports.provider_region_summary,
     "member_lifetime_value": reports.member_lifetime_value,
     "payment_delinquency_by_region": reports.payment_delinquency_by_region,
+    "card_expiry_report": reports.card_expiry_report,
 }
 
 
