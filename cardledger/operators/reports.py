@@ -386,3 +386,27 @@ def card_expiry_report(ledger: Ledger, as_of: str | date | None, days: int = EXP
     return (expiring(ledger.member, "member")
             .unionByName(expiring(ledger.corporation, "corporation"))
             .unionByName(expiring(ledger.provider, "provider")))
+
+
+CHURN_MONTHS = 6  # months without a charge after which a member counts as churned
+
+
+def member_churn(ledger: Ledger, as_of: str | date | None, months: int = CHURN_MONTHS) -> DataFrame:
+    """Members per (region, corporation) and how many stopped charging.
+
+    A member has churned when its latest charge lies before the first day of
+    the month ``months`` months before ``as_of``'s month; members that never
+    charged are counted as members but not as churned. Charges are reduced to
+    one latest date per member before meeting the member table.
+    """
+    cutoff = calendar.month_start(calendar.as_date(as_of), months)
+    last = (ledger.charge.where(F.col("member_no").isNotNull())
+            .groupBy("member_no").agg(F.max("charge_dt").alias("_last")))
+    churned = F.coalesce(F.col("_last") < calendar.ts_literal(cutoff), F.lit(False))
+    per_group = (ledger.member.select("member_no", "region_no", "corp_no")
+                 .join(last, "member_no", "left")
+                 .groupBy("region_no", "corp_no")
+                 .agg(F.count(F.lit(1)).alias("member_count"), F.count_if(churned).alias("churned")))
+    return per_group.select("region_no", "corp_no", F.col("member_count").cast("bigint"),
+                            F.col("churned").cast("bigint"),
+                            (F.col("churned") / F.col("member_count")).cast("double").alias("churn_rate"))

@@ -102,3 +102,8 @@ def payment_delinquency_by_region(spark: SparkSession, folder: str) -> DataFrame
 def card_expiry_report(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Members, corporations and providers expiring in the 90 days from ``as_of``, by region."""
     return reports.card_expiry_report(read_ledger(spark, folder), as_of)
+
+
+def member_churn(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Members per region and corporation, and those with no charge in the six months before ``as_of``."""
+    return reports.member_churn(read_ledger(spark, folder), as_of)

@@ -32,6 +32,7 @@ JOBS = {
     "member_lifetime_value": reports.member_lifetime_value,
     "payment_delinquency_by_region": reports.payment_delinquency_by_region,
     "card_expiry_report": reports.card_expiry_report,
+    "member_churn": reports.member_churn,
 }
 
 
