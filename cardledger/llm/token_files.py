@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import io
 import os
+import re
 import zlib
 from functools import cache
 
@@ -26,16 +27,19 @@ from cardledger.session import Stages, table_path
 
 END_ID = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
-CACHED_PIECES = 300_000
+CACHED_PIECES = 400_000
+TEXTS_AT_ONCE = 64
+UNCUTTABLE = re.compile(r"\s\s(?:\s|\Z)")
 _WRITTEN = "doc_id bigint, copy bigint, shard string, part int, n_tokens bigint"
 _READ = "doc_id bigint, copy bigint, shard string, start bigint, n_tokens bigint, ids_crc32 bigint"
 
 
 class Encoder:
-    """Token ids of texts. A text is encoded piece by piece, and the pieces' ids are remembered.
+    """Token ids of texts, remembered by word.
 
-    The byte-level vocabulary never joins a space to the word before it, so cutting a text before its spaces
-    changes nothing, unless a space follows other white space; such texts are encoded in one go.
+    The byte-level vocabulary cuts a text before each space and line break unless three or more white-space
+    characters meet, or two at its end; such texts are encoded in one go. In all others, the pieces between these
+    cuts are looked up, and those not seen lately are encoded together.
     """
 
     def __init__(self, definition: str):
@@ -44,24 +48,46 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names within a text are ordinary text
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
-        parts = text.split(" ")
-        if any(not p or p[-1].isspace() for p in parts[:-1]):
-            return self._encode([text])[0]
-        pieces = parts[:1] + [f" {p}" for p in parts[1:]]
-        new = list({p for p in pieces if p not in self.known})
-        if len(self.known) + len(new) > CACHED_PIECES:
-            self.known.clear()
-            new = list(set(pieces))
-        self.known.update(zip(new, self._encode(new)))
-        return b"".join(map(self.known.__getitem__, pieces))
+        self.line_break = self._whole("\n")
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+
+    def _whole(self, text: str) -> bytes:
+        return self._ids(text).tobytes()
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode new pieces; one that starts with a line break has no space before it."""
+        plain = []
+        for piece in pieces:
+            word = piece.removeprefix("\n")
+            if piece in self.older:
+                self.recent[piece] = self.older[piece]
+            elif word and not word[0].isspace() and not word[-1].isspace():
+                plain.append((piece, word))
+            else:
+                self.recent[piece] = self._whole(piece if piece[:1] == "\n" else f" {piece}")
+        if plain:  # one text, a line for each piece
+            ids = self._ids("".join(f"\n{w}" if p[0] == "\n" else f"\n {w}" for p, w in plain))
+            breaks = np.flatnonzero(ids == np.frombuffer(self.line_break, dtype="<u4")[0]) * 4
+            data = ids.tobytes()
+            for (piece, _), a, b in zip(plain, breaks.tolist(), [*breaks[1:].tolist(), len(data)], strict=True):
+                self.recent[piece] = data[a if piece[0] == "\n" else a + 4:b]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers."""
+        out = []
+        for first in range(0, len(texts), TEXTS_AT_ONCE):
+            group = texts[first:first + TEXTS_AT_ONCE]
+            cut = [None if UNCUTTABLE.search(x) else x.replace("\n", " \n").split(" ")[1:] for x in map("\n{}".format, group)]
+            if len(self.recent) > CACHED_PIECES:
+                self.recent, self.older = {}, self.recent
+            self._learn(list(set().union(*filter(None, cut)).difference(self.recent)))
+            out += [self._whole(x) if pieces is None else b"".join(map(self.recent.__getitem__, pieces))[4:]
+                    for x, pieces in zip(group, cut)]
+        return out
 
 
 @cache
@@ -162,15 +188,15 @@ def write_token_files(docs: DataFrame, definition: str, folder: str, stage: Stag
         shard, payload, written, last, copy = new_name(folder), None, [], object(), 0
         for batch in batches:
             payload = payload or create_file(f"{shard}.ids")
-            encode = encoder(definition).encode
             copies, lengths = [], []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+            texts = encoder(definition).encode(batch.column("text").fill_null("").to_pylist())
+            for doc_id, data in zip(batch.column("doc_id").to_pylist(), texts):
                 copy = copy + 1 if doc_id == last else 0
                 last = doc_id
-                data = encode(text or "") + end
                 payload.write(data)
+                payload.write(end)
                 copies.append(copy)
-                lengths.append(len(data) // 4)
+                lengths.append(len(data) // 4 + 1)
             written.append((document_keys(batch.column("doc_id"), copies), np.array(lengths)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(copies, pa.int64()), pa.array([shard] * len(copies), pa.string()),
