@@ -21,7 +21,7 @@ def new_name(folder: str) -> str:
 def create_file(path: str) -> BinaryIO:
     store, inside = fs.FileSystem.from_uri(path)
     store.create_dir(inside.rpartition("/")[0], recursive=True)
-    return store.open_output_stream(inside)
+    return store.open_output_stream(inside, compression=None)  # the name may end like a compressed file
 
 
 def open_file(path: str) -> BinaryIO:
