@@ -1,7 +1,8 @@
 """Token-id files with keyed access: raw id payloads beside a minimal perfect hash index.
 
-A shard is two files. The payload (``.ids``) holds the token ids of its documents one after another, as little-endian
-unsigned 32-bit integers and nothing else, so a training job can map it into memory. The index (``.idx``, NumPy's npz)
+A shard is two files. The payload (``.ids``) holds the token ids of its documents one after another and nothing else, as
+little-endian unsigned integers of 16 bits, or of 32 if the vocabulary needs them, so a training job can map it into
+memory. The index (``.idx``, NumPy's npz)
 finds a document by its key in constant time without storing keys. Keys are hashed to a bit array; those that meet go
 on to the next, smaller array until none is left (Limasset et al., 2017). The rank of a key's bit is its slot, which
 holds start, length and a fingerprint that exposes keys the shard doesn't have.
@@ -48,12 +49,13 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names within a text are ordinary text
-        self.line_break = self._whole("\n")
+        self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.line_break = int(self._ids("\n")[0])
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=self.type)
 
     def _whole(self, text: str) -> bytes:
         return self._ids(text).tobytes()
@@ -71,13 +73,13 @@ class Encoder:
                 self.recent[piece] = self._whole(piece if piece[:1] == "\n" else f" {piece}")
         if plain:  # one text, a line for each piece
             ids = self._ids("".join(f"\n{w}" if p[0] == "\n" else f"\n {w}" for p, w in plain))
-            breaks = np.flatnonzero(ids == np.frombuffer(self.line_break, dtype="<u4")[0]) * 4
+            breaks = np.flatnonzero(ids == self.line_break) * ids.itemsize
             data = ids.tobytes()
             for (piece, _), a, b in zip(plain, breaks.tolist(), [*breaks[1:].tolist(), len(data)], strict=True):
-                self.recent[piece] = data[a if piece[0] == "\n" else a + 4:b]
+                self.recent[piece] = data[a if piece[0] == "\n" else a + ids.itemsize:b]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit integers."""
+        """Each text's ids, as bytes of ``type``."""
         out = []
         for first in range(0, len(texts), TEXTS_AT_ONCE):
             group = texts[first:first + TEXTS_AT_ONCE]
@@ -85,7 +87,7 @@ class Encoder:
             if len(self.recent) > CACHED_PIECES:
                 self.recent, self.older = {}, self.recent
             self._learn(list(set().union(*filter(None, cut)).difference(self.recent)))
-            out += [self._whole(x) if pieces is None else b"".join(map(self.recent.__getitem__, pieces))[4:]
+            out += [self._whole(x) if pieces is None else b"".join(map(self.recent.__getitem__, pieces))[self.type.itemsize:]
                     for x, pieces in zip(group, cut)]
         return out
 
@@ -139,7 +141,7 @@ class PerfectIndex:
         return out
 
 
-def _index_bytes(keys: np.ndarray, lengths: np.ndarray) -> bytes:
+def _index_bytes(width: int, keys: np.ndarray, lengths: np.ndarray) -> bytes:
     index = PerfectIndex.of(keys)
     slots = index.slots(keys)
     columns = {"starts": np.cumsum(lengths) - lengths, "lengths": lengths, "prints": mixed(~keys).astype(np.uint32)}
@@ -147,7 +149,7 @@ def _index_bytes(keys: np.ndarray, lengths: np.ndarray) -> bytes:
     for name, values in columns.items():
         held[name][slots] = values
     out = io.BytesIO()
-    np.savez(out, sizes=index.sizes, bits=index.bits, **held)
+    np.savez(out, width=width, sizes=index.sizes, bits=index.bits, **held)
     return out.getvalue()
 
 
@@ -160,6 +162,7 @@ class Shard:
             held = np.load(io.BytesIO(stream.read()))
             self.index = PerfectIndex(held["sizes"], held["bits"])
             self.starts, self.lengths, self.prints = held["starts"], held["lengths"], held["prints"]
+            self.type = np.dtype(f"<u{int(held['width'])}")
         self.payload = open_file(f"{path}.ids")
 
     def locate(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -169,9 +172,9 @@ class Shard:
             raise KeyError(f"{self.path} lacks a document that was asked for")
         return self.starts[slots], self.lengths[slots]
 
-    def ids(self, start: int, length: int) -> bytes:
-        self.payload.seek(4 * start)
-        return self.payload.read(4 * length)
+    def ids(self, start: int, length: int) -> np.ndarray:
+        self.payload.seek(self.type.itemsize * start)
+        return np.frombuffer(self.payload.read(self.type.itemsize * length), dtype=self.type)
 
 
 def write_token_files(docs: DataFrame, definition: str, folder: str, stage: Stages, end_id: int = END_ID) -> DataFrame:
@@ -181,14 +184,14 @@ def write_token_files(docs: DataFrame, definition: str, folder: str, stage: Stag
     ``docs``. A null text has no ids but ``end_id``. Null ids come first; rows with the same id follow one another,
     and ``copy`` numbers them within their shard.
     """
-    end = np.array([end_id], dtype="<u4").tobytes()
-
     def write(batches):
         part = TaskContext.get().partitionId()
         shard, payload, written, last, copy = new_name(folder), None, [], object(), 0
         for batch in batches:
             payload = payload or create_file(f"{shard}.ids")
             copies, lengths = [], []
+            kind = encoder(definition).type
+            end = np.array([end_id], dtype=kind).tobytes()
             texts = encoder(definition).encode(batch.column("text").fill_null("").to_pylist())
             for doc_id, data in zip(batch.column("doc_id").to_pylist(), texts):
                 copy = copy + 1 if doc_id == last else 0
@@ -196,7 +199,7 @@ def write_token_files(docs: DataFrame, definition: str, folder: str, stage: Stag
                 payload.write(data)
                 payload.write(end)
                 copies.append(copy)
-                lengths.append(len(data) // 4 + 1)
+                lengths.append(len(data) // kind.itemsize + 1)
             written.append((document_keys(batch.column("doc_id"), copies), np.array(lengths)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(copies, pa.int64()), pa.array([shard] * len(copies), pa.string()),
@@ -205,7 +208,7 @@ def write_token_files(docs: DataFrame, definition: str, folder: str, stage: Stag
         if payload:
             payload.close()
             with create_file(f"{shard}.idx") as stream:
-                stream.write(_index_bytes(*(np.concatenate(x) for x in zip(*written))))
+                stream.write(_index_bytes(kind.itemsize, *(np.concatenate(x) for x in zip(*written))))
 
     ordered = (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text",
                            F.monotonically_increasing_id().alias("row"))  # splits the rows of a very frequent id
@@ -214,7 +217,10 @@ def write_token_files(docs: DataFrame, definition: str, folder: str, stage: Stag
 
 
 def read_token_files(written: DataFrame) -> DataFrame:
-    """Look up each of ``doc_id, copy, shard`` in its shard: ``start`` and ``n_tokens`` there, and the ids' CRC-32."""
+    """Look up each of ``doc_id, copy, shard`` in its shard: ``start`` and ``n_tokens`` there, and ``ids_crc32``.
+
+    That is the CRC-32 of the ids as little-endian unsigned 32-bit integers, whatever their width in the file.
+    """
     def read(batches):
         shard = None
         for batch in batches:
@@ -228,7 +234,7 @@ def read_token_files(written: DataFrame) -> DataFrame:
                 if shard is None or shard.path != paths[a]:
                     shard = Shard(paths[a])
                 starts[a:b], lengths[a:b] = shard.locate(keys[a:b])
-                sums += [zlib.crc32(shard.ids(*x)) for x in zip(starts[a:b].tolist(), lengths[a:b].tolist())]
+                sums += [zlib.crc32(shard.ids(*x).astype("<u4").tobytes()) for x in zip(starts[a:b].tolist(), lengths[a:b].tolist())]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in ("doc_id", "copy", "shard")), pa.array(starts), pa.array(lengths),
                  pa.array(sums, pa.int64())], names=["doc_id", "copy", "shard", "start", "n_tokens", "ids_crc32"])
