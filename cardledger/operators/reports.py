@@ -10,7 +10,7 @@ row per calendar month, and calendar-wide windows hold one row per month.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -233,14 +233,23 @@ def statement_payment_status(ledger: Ledger) -> DataFrame:
     are dropped before the shuffle), then joined to the statements.
     ``status`` is ``unpaid`` (nothing paid), ``partial`` (less than the
     statement amount), ``paid`` (exactly the amount) or ``overpaid``;
-    ``paid_late`` tells whether the last payment came after the due date.
+    ``paid_late`` tells whether the payments first reached the amount after the
+    due date, whatever followed; it is NULL if they never did.
     """
-    paid = (ledger.payment.where(F.col("statement_no").isNotNull())
+    numbered = ledger.payment.where(F.col("statement_no").isNotNull())
+    # A statement has a handful of payments, so its running total is cheap.
+    so_far = F.sum("payment_amt").over(Window.partitionBy("statement_no").orderBy("payment_dt", "payment_no"))
+    reached = (numbered.withColumn("_so_far", so_far)
+               .join(ledger.statement.select("statement_no", "statement_amt"), "statement_no")
+               .where(F.col("_so_far") >= F.col("statement_amt"))
+               .groupBy("statement_no").agg(F.min("payment_dt").alias("_reached_dt")))
+    paid = (numbered
             .groupBy("statement_no")
             .agg(F.count(F.lit(1)).alias("payment_count"),
                  F.sum("payment_amt").alias("paid_amt"),
                  F.max("payment_dt").alias("last_payment_dt")))
-    joined = ledger.statement.join(paid, "statement_no", "left")
+    joined = (ledger.statement.join(paid, "statement_no", "left")
+              .join(reached, "statement_no", "left"))
     paid_amt = F.coalesce(F.col("paid_amt"), money.zero())
     status = (F.when(paid_amt <= 0, F.lit("unpaid"))
               .when(paid_amt < F.col("statement_amt"), F.lit("partial"))
@@ -251,7 +260,7 @@ def statement_payment_status(ledger: Ledger) -> DataFrame:
         F.coalesce("payment_count", F.lit(0)).cast("bigint").alias("payment_count"),
         paid_amt.cast(money.SUM_TYPE).alias("paid_amt"),
         "last_payment_dt", status.alias("status"),
-        (F.col("last_payment_dt") > F.col("due_dt")).alias("paid_late"))
+        (F.col("_reached_dt") > F.col("due_dt")).alias("paid_late"))
 
 
 def overdue_statements(ledger: Ledger, as_of: str | date | None) -> DataFrame:
@@ -301,16 +310,26 @@ def provider_region_summary(ledger: Ledger) -> DataFrame:
                     F.coalesce("total_charges", money.zero()).cast(money.SUM_TYPE).alias("total_charges")))
 
 
+def up_to(ledger: Ledger, day: date) -> Ledger:
+    """The ledger with only the charges, payments and statements dated up to the end of ``day``."""
+    end = calendar.ts_literal(day + timedelta(days=1))
+    return ledger.with_tables(charge=ledger.charge.where(F.col("charge_dt") < end),
+                              payment=ledger.payment.where(F.col("payment_dt") < end),
+                              statement=ledger.statement.where(F.col("statement_dt") < end))
+
+
 def member_lifetime_value(ledger: Ledger, as_of: str | date | None) -> DataFrame:
-    """Per member: tenure, lifetime charges and payments, monthly charge rate, statements paid in full.
+    """Per member as of a date: tenure, charges, payments, monthly charge rate, statements paid in full.
 
     ``tenure_months`` is the whole months from ``issue_dt`` to ``as_of``;
     ``active_months`` the calendar months with a charge; ``avg_monthly_charges``
     lifetime charges over active months (NULL without any); a statement counts
     as paid in full when the payments carrying its number reach its amount.
-    Every fact table is aggregated per member (or per statement) before joining.
+    Only charges, payments and statements dated up to ``as_of`` count. Every fact
+    table is aggregated per member (or per statement) before joining.
     """
     d = calendar.as_date(as_of)
+    ledger = up_to(ledger, d)
     totals = member_totals(ledger.member, ledger.charge, ledger.payment, ("issue_dt",))
     months = (ledger.charge.where(F.col("member_no").isNotNull() & F.col("charge_dt").isNotNull())
               .select("member_no", calendar.month_label("charge_dt").alias("month")).distinct()
@@ -394,13 +413,14 @@ CHURN_MONTHS = 6  # months without a charge after which a member counts as churn
 def member_churn(ledger: Ledger, as_of: str | date | None, months: int = CHURN_MONTHS) -> DataFrame:
     """Members per (region, corporation) and how many stopped charging.
 
-    A member has churned when its latest charge lies before the first day of
+    A member has churned when its latest charge up to ``as_of`` lies before the first day of
     the month ``months`` months before ``as_of``'s month; members that never
     charged are counted as members but not as churned. Charges are reduced to
     one latest date per member before meeting the member table.
     """
-    cutoff = calendar.month_start(calendar.as_date(as_of), months)
-    last = (ledger.charge.where(F.col("member_no").isNotNull())
+    day = calendar.as_date(as_of)
+    cutoff = calendar.month_start(day, months)
+    last = (up_to(ledger, day).charge.where(F.col("member_no").isNotNull())
             .groupBy("member_no").agg(F.max("charge_dt").alias("_last")))
     churned = F.coalesce(F.col("_last") < calendar.ts_literal(cutoff), F.lit(False))
     per_group = (ledger.member.select("member_no", "region_no", "corp_no")

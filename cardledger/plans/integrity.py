@@ -14,10 +14,6 @@ from cardledger.sources.tables import read_ledger, read_table
 # make a small working copy of the ledger.
 DEFAULT_CHARGE_CAP = 100000
 
-# Example arguments for the region jobs, used when none are given.
-DEFAULT_DELETED_REGIONS = (3, 9)
-DEFAULT_REGION_RENUMBERING = {9: 19, 3: 13}
-
 
 def load_ledger(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
     """Read the eight tables with declared schemas, drop the photograph, write a conformed copy."""
@@ -40,14 +36,13 @@ def trim_charges(spark: SparkSession, folder: str, cap: int = DEFAULT_CHARGE_CAP
 
 
 def cascade_delete(spark: SparkSession, folder: str,
-                   deleted: tuple[int, ...] = DEFAULT_DELETED_REGIONS) -> DataFrame:
+                   deleted: tuple[int, ...]) -> DataFrame:
     """Remaining region, corporation and provider keys after deleting regions with cascade."""
     return integrity.region_tree_keys(integrity.cascade_delete(read_ledger(spark, folder), deleted))
 
 
 def cascade_rekey(spark: SparkSession, folder: str,
-                  mapping: dict[int, int] | None = None) -> DataFrame:
+                  mapping: dict[int, int]) -> DataFrame:
     """Region, corporation and provider keys with region numbers after renumbering."""
-    mapping = DEFAULT_REGION_RENUMBERING if mapping is None else mapping
     renumbered = integrity.cascade_rekey(read_ledger(spark, folder), mapping)
     return integrity.region_tree_keys(renumbered, with_region=True)

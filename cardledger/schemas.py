@@ -39,6 +39,8 @@ PROVIDER = _schema(
 
 CATEGORY = _schema(("category_no", ID), ("category_desc", TEXT), ("category_code", TEXT))
 
+STATUS = _schema(("status_code", TEXT), ("status_desc", TEXT))
+
 MEMBER = _schema(
     ("member_no", ID), ("lastname", TEXT), ("firstname", TEXT), ("middleinitial", TEXT),
     ("street", TEXT), ("city", TEXT), ("state_prov", TEXT), ("country", TEXT),

@@ -58,7 +58,8 @@ def latest(spark: SparkSession, root: str) -> Published | None:
         return None
     # One row per bucket of one version: bounded by the bucket count.
     rows = manifest.where(F.col("version") == top).collect()
-    return Published(int(top), int(rows[0]["buckets"]), {int(r["bucket"]): r["path"] for r in rows})
+    return Published(int(top), int(rows[0]["buckets"]),
+                     {int(r["bucket"]): r["path"] for r in rows if r["path"] is not None})
 
 
 def read_published(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
@@ -95,7 +96,8 @@ def publish(spark: SparkSession, root: str, buckets: int, paths: dict[int, str])
     """Append a new manifest version pointing at ``paths``: the atomic switch."""
     current = latest(spark, root)
     version = 1 if current is None else current.version + 1
-    rows = [(version, b, buckets, p) for b, p in sorted(paths.items())]
+    # An empty snapshot still needs a row, or readers would keep the version before it.
+    rows = [(version, b, buckets, p) for b, p in sorted(paths.items())] or [(version, None, buckets, None)]
     (spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
      .write.mode("append").parquet(f"{root}/manifest"))
     return Published(version, buckets, dict(paths))

@@ -3,14 +3,15 @@
 A dump file is read as text; only lines that start an ``INSERT`` are kept.
 Each line is split into its row tuples by a pattern that skips over quoted
 text (so commas, parentheses and quotes inside strings never split a row),
-and each tuple is parsed as one CSV record with single quotes, backslash
-escapes and an unquoted ``NULL`` for missing values, typed by the table's
-declared schema. One ``INSERT`` line is the unit of parallelism.
+and each tuple into its values in the same way. Quoted text is decoded from
+its backslash escapes, an unquoted ``NULL`` is a missing value, and values are
+typed by the table's declared schema. One ``INSERT`` line is the unit of
+parallelism.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,15 +19,23 @@ from pyspark.sql import types as T
 INSERT_LINE = r"^INSERT INTO `([^`]+)` VALUES (.*);\s*$"
 # One row tuple: quoted strings (with backslash escapes) or unquoted values, in parentheses.
 ROW_TUPLE = r"\(((?:'(?:[^'\\]++|\\.)*+'|[^'()]++)*+)\)"
+# One value of a tuple: a quoted string or an unquoted value.
+VALUE = r"('(?:[^'\\]++|\\.)*+'|[^',]++)"
+# Backslash escapes other than that of the backslash itself.
+ESCAPES = {"\\n": "\n", "\\r": "\r", "\\t": "\t", "\\0": "\0", "\\Z": "\x1a", "\\b": "\b", "\\'": "'", '\\"': '"'}
 
-TUPLE_OPTIONS = {
-    "sep": ",",
-    "quote": "'",
-    "escape": "\\",
-    "nullValue": "NULL",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
-    "mode": "FAILFAST",
-}
+
+def _stored_value(written: Column) -> Column:
+    """The text that a written value stands for; NULL for an unquoted ``NULL``."""
+    def unescaped(part: Column) -> Column:
+        for escape, character in ESCAPES.items():
+            part = F.replace(part, F.lit(escape), F.lit(character))
+        return part
+
+    inside = F.substring(written, F.lit(2), F.length(written) - 2)
+    # Between doubled backslashes, every backslash starts another escape.
+    text = F.array_join(F.transform(F.split(inside, r"\\\\"), unescaped), "\\")
+    return F.when(written.startswith("'"), text).when(F.upper(written) != "NULL", written)
 
 
 def dump_tuples(spark: SparkSession, paths: list[str] | str) -> DataFrame:
@@ -41,10 +50,10 @@ def dump_tuples(spark: SparkSession, paths: list[str] | str) -> DataFrame:
 
 def read_dump_table(tuples: DataFrame, table: str, schema: T.StructType) -> DataFrame:
     """The rows of ``table`` in the dump, typed by ``schema``."""
-    parsed = (tuples.where(F.col("table") == table)
-              .select(F.from_csv("tuple", schema.simpleString()[len("struct<"):-1].replace(":", " "),
-                                 TUPLE_OPTIONS).alias("r")))
-    return parsed.select("r.*").select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    values = (tuples.where(F.col("table") == table)
+              .select(F.regexp_extract_all("tuple", F.lit(VALUE), 1).alias("v")))
+    return values.select(*[_stored_value(F.trim(F.col("v")[k])).cast(f.dataType).alias(f.name)
+                           for k, f in enumerate(schema.fields)])
 
 
 def read_sql_dump(spark: SparkSession, paths: list[str] | str,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from cardledger.operators import integrity
@@ -14,8 +16,8 @@ JOBS = {
     "constraint_violations": jobs.constraint_violations,
     "trim_charges": jobs.trim_charges,
     "drop_member_photograph": jobs.drop_member_photograph,
-    "cascade_delete": jobs.cascade_delete,
-    "cascade_rekey": jobs.cascade_rekey,
+    "cascade_delete": partial(jobs.cascade_delete, deleted=(3, 9)),
+    "cascade_rekey": partial(jobs.cascade_rekey, mapping={9: 19, 3: 13}),
 }
 
 

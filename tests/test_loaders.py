@@ -14,7 +14,7 @@ from cardledger.sources.sql_dump import read_sql_dump
 DUMP = r"""-- Dump of a region table
 SET NAMES utf8mb3;
 LOCK TABLES `card_region` WRITE;
-INSERT INTO `card_region` VALUES (1,'North, (upper)','1 O\'Hare Rd',' ','','','','',''),(2,'Back\\slash','x)y','(',')','','','',''),(3,'NULL',NULL,'a,b','c','','','','');
+INSERT INTO `card_region` VALUES (1,'North, (upper)','1 O\'Hare Rd',' ','','','','',''),(2,'Back\\slash','x)y','(',')','','','',''),(3,'NULL',NULL,'a,b','c','say \"hi\"','two\nlines','\\\\n','');
 UNLOCK TABLES;
 INSERT INTO `card_category` VALUES (1,'Food & drink',''),(2,'Travel; air','');
 """
@@ -31,11 +31,21 @@ def test_dump_rows_survive_awkward_text(spark, scratch):
     assert rows[1]["city"] == " " and rows[1]["state_prov"] == ""
     assert rows[2]["region_name"] == "Back\\slash" and rows[2]["street"] == "x)y"
     assert rows[2]["city"] == "(" and rows[2]["state_prov"] == ")"
-    assert rows[3]["street"] is None and rows[3]["city"] == "a,b"
+    assert rows[3]["street"] is None and rows[3]["city"] == "a,b" and rows[3]["region_name"] == "NULL"
+    assert rows[3]["country"] == 'say "hi"' and rows[3]["mail_code"] == "two\nlines"
+    assert rows[3]["phone_no"] == r"\\n"
     cats = sorted(tuple(r) for r in tables["card_category"].collect())
     assert cats == [(1, "Food & drink", ""), (2, "Travel; air", "")]
 
 
+def test_dump_of_the_status_list(spark, scratch):
+    path = os.path.join(scratch, "status.sql")
+    with open(path, "w") as f:
+        f.write("INSERT INTO `status` VALUES ('','OPEN'),('X1','ON HOLD');\n")
+    rows = read_sql_dump(spark, path, {"status": schemas.STATUS})["status"].collect()
+    assert sorted(map(tuple, rows)) == [("", "OPEN"), ("X1", "ON HOLD")]
+
+
 def test_dump_timestamps_are_typed(spark, scratch):
     path = os.path.join(scratch, "corp.sql")
     with open(path, "w") as f:

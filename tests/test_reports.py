@@ -58,3 +58,42 @@ def test_audit_report_wording_when_clean(spark, sf_small):
         (4, 0, "No orphaned records found in statement table."),
         (5, 0, "Data consistency check completed successfully. No inconsistencies found."),
     ]
+
+
+def test_reports_ignore_what_comes_after_their_date(spark):
+    from cardledger.operators.reports import member_churn, member_lifetime_value
+    from tests.edge_ledger import edge_ledger
+    ledger = edge_ledger(spark)
+
+    def lifetime(day):
+        row = member_lifetime_value(ledger, day).where("member_no = 1").first()
+        return float(row["total_charges"]), float(row["total_payments"]), row["active_months"]
+
+    assert lifetime("2024-10-31") == (100.0, 60.0, 1)
+    assert lifetime("2024-11-15") == (150.0, 60.0, 2)
+    assert lifetime("2024-12-15") == (180.0, 80.0, 2)
+
+    def churned(day):
+        return sum(r["churned"] for r in member_churn(ledger, day, months=1).collect())
+
+    assert churned("2024-10-15") == 0  # member 5 charged in September
+    assert churned("2024-11-15") == 1  # members 1 to 3 have since
+    assert churned("2024-12-15") == 1
+    assert churned("2025-01-15") == 4
+
+
+def test_paid_late_is_about_reaching_the_amount(spark):
+    from datetime import datetime
+    from decimal import Decimal
+
+    from cardledger import schemas
+    from cardledger.operators.reports import statement_payment_status
+    from tests.edge_ledger import edge_ledger
+    due, early, late = (datetime(2024, 5, d) for d in (20, 10, 30))
+    statements = [(k, 1, early, due, Decimal(100), "MTH") for k in (1, 2, 3)]
+    payments = [(1, 1, Decimal(100), early, "", 1), (2, 1, Decimal(-10), late, "", 1),
+                (3, 1, Decimal(60), early, "", 2), (4, 1, Decimal(40), late, "", 2), (5, 1, Decimal(60), late, "", 3)]
+    ledger = edge_ledger(spark).with_tables(statement=spark.createDataFrame(statements, schemas.STATEMENT),
+                                            payment=spark.createDataFrame(payments, schemas.PAYMENT))
+    found = {r["statement_no"]: r["paid_late"] for r in statement_payment_status(ledger).collect()}
+    assert found == {1: False, 2: True, 3: None}

@@ -1,18 +1,19 @@
-"""The wide table on a hand-sized ledger, against SQL fingerprints, and its refresh laws."""
+"""The wide table on a hand-sized ledgerand generated tables, and its refresh laws."""
 
 from __future__ import annotations
 
 import os
+from collections import defaultdict
+from itertools import product
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from cardledger.operators import posting, views, wide
-from cardledger.plans import result_sql
 from cardledger.plans import wide as jobs
 from cardledger.plans.posting import REQUEST_KINDS, write_posting
 from cardledger.sources.tables import read_ledger, read_requests
-from tests.compare import duckdb_over
 from tests.edge_ledger import edge_ledger
 
 
@@ -68,15 +69,35 @@ def _fingerprint_spark(df):
 
 
 @pytest.mark.parametrize("rows_per_task", [wide.ROWS_PER_TASK, 2000])
-def test_wide_matches_sql_fingerprint(spark, sf_small, rows_per_task):
+def test_wide_rows_are_each_members_combinations(spark, sf_small, rows_per_task):
     # A small task size salts the busiest members across several tasks.
-    got = _fingerprint_spark(wide.denormalized_payment_info(read_ledger(spark, sf_small), rows_per_task))
-    con = duckdb_over(sf_small)
-    con.execute(f"CREATE VIEW wide AS {result_sql('denormalized_payment_info')}")
-    want = con.execute(FINGERPRINT).fetchone()
+    rows = {name: defaultdict(list) for name in ("charge", "payment", "statement")}
+    for name, members in rows.items():
+        for row in pq.read_table(f"{sf_small}/card_{name}.parquet").to_pylist():
+            members[row["member_no"]].append((row[f"{name}_no"], row[f"{name}_amt"] or 0))
+    want = [0] * 8
+    for (member,) in pq.read_table(f"{sf_small}/card_member.parquet", columns=["member_no"]).to_pandas().values.tolist():
+        lists = [rows[name][member] or [(0, 0)] for name in rows]
+        for charge, payment, statement in product(*lists):
+            for k, x in enumerate((1, *charge, *payment, *statement, bool(payment[0]))):
+                want[k] += x
+    got = wide.denormalized_payment_info(read_ledger(spark, sf_small), rows_per_task).agg(
+        F.count(F.lit(1)), F.sum("charge_no"), F.sum("charge_amt"), F.sum("payment_no"), F.sum("payment_amt"),
+        F.sum("statement_no"), F.sum("statement_amt"), F.count_if(F.col("operation_type") == "payment")).first()
     assert [float(x) for x in got] == [float(x) for x in want]
 
 
+def test_refresh_without_members_publishes_an_empty_table(spark, scratch):
+    from cardledger.sources import snapshots
+    root = os.path.join(scratch, "published")
+    ledger = edge_ledger(spark)
+    assert jobs.refresh_full(ledger, root).count() == 18
+    nobody = ledger.with_tables(member=ledger.member.limit(0))
+    assert jobs.refresh_full(nobody, root).count() == 0
+    assert snapshots.latest(spark, root).version == 2
+    assert jobs.refresh_full(ledger, root).count() == 18
+
+
 def test_refresh_is_idempotent_and_incremental_matches_full(spark, sf_small, scratch):
     root = os.path.join(scratch, "published")
     first = _fingerprint_spark(jobs.refresh_denormalized(spark, sf_small, root))
