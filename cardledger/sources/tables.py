@@ -3,13 +3,21 @@
 A ledger folder holds one Parquet table per name (``card_member.parquet``
 and so on). Tables are read with their declared schemas; Parquet column
 pruning and filter pushdown keep each scan to the columns a plan uses.
+
+A folder written by a job instead lists the Parquet files of each table in
+``ledger_files.parquet``: rows are added to a table by naming one more file,
+so a large table is never copied. Files stay where earlier jobs wrote them;
+``Ledger.write`` gathers a ledger into a folder of its own.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field, replace
 from functools import reduce
+from posixpath import normpath
+from urllib.parse import urlsplit
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,12 +27,29 @@ from cardledger.functions.joins import BROADCAST_MAX_ROWS, checked_broadcast
 from cardledger.session import table_path, write_table
 
 
+FILE_LIST = "ledger_files"
+FILE_LIST_SCHEMA = "table_name string, position int, path string"
+
+
+def listed_files(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """The files of each table as listed in ``folder``; empty for a folder of plain tables."""
+    try:
+        rows = spark.read.schema(FILE_LIST_SCHEMA).parquet(table_path(folder, FILE_LIST)).collect()
+    except AnalysisException:
+        return {}
+    files: dict[str, list[str]] = {}
+    for row in sorted(rows):  # one row per table and job that added to it
+        files.setdefault(row["table_name"], []).append(row["path"])
+    return files
+
+
 def read_table(spark: SparkSession, folder: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
     """Read table ``name`` from a ledger folder with its declared schema."""
     if schema is None:
         schema = schemas.LEDGER_TABLES.get(name) or schemas.REQUEST_TABLES[name]
-    return spark.read.schema(schema).parquet(table_path(folder, name))
+    files = listed_files(spark, folder).get(name) if name in schemas.LEDGER_TABLES else None
+    return spark.read.schema(schema).parquet(*(files or [table_path(folder, name)]))
 
 
 def read_requests(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,7 +63,8 @@ class Ledger:
 
     Operators never mutate a ledger; posting returns a new ``Ledger`` whose
     changed tables are new DataFrames. ``dim`` returns a dimension hinted for
-    broadcast once its size has been checked.
+    broadcast once its size has been checked. ``files`` names the files of the
+    tables that were read as they are; derived tables have none.
     """
 
     region: DataFrame
@@ -49,6 +75,7 @@ class Ledger:
     charge: DataFrame
     statement: DataFrame
     payment: DataFrame
+    files: dict[str, list[str]] = field(default_factory=dict, compare=False, repr=False)
     _small: dict = field(default_factory=dict, compare=False, repr=False)
 
     @property
@@ -85,21 +112,52 @@ class Ledger:
         """A new ledger with some tables replaced (dimension checks kept)."""
         kept = {k: v for k, v in self._small.items()
                 if k.removeprefix("card_") not in tables}
-        return replace(self, _small=kept, **tables)
+        files = {k: v for k, v in self.files.items() if k.removeprefix("card_") not in tables}
+        return replace(self, _small=kept, files=files, **tables)
 
     def write(self, folder: str) -> "Ledger":
         """Write every table to ``folder`` and return the ledger read back."""
-        out = {}
+        refuse_own_files(self, folder)
         for name in schemas.LEDGER_TABLES:
-            out[name.removeprefix("card_")] = write_table(self.table(name), table_path(folder, name))
-        return Ledger(**out)
+            write_table(self.table(name), table_path(folder, name))
+        return write_file_list(self.spark, folder, {n: [table_path(folder, n)] for n in schemas.LEDGER_TABLES})
 
 
 def read_ledger(spark: SparkSession, folder: str) -> Ledger:
     """Read the eight tables of a ledger folder (the member photograph is never read)."""
-    tables = {name.removeprefix("card_"): read_table(spark, folder, name)
-              for name in schemas.LEDGER_TABLES}
-    return Ledger(**tables)
+    files = {name: [table_path(folder, name)] for name in schemas.LEDGER_TABLES} | listed_files(spark, folder)
+    tables = {name.removeprefix("card_"): spark.read.schema(schema).parquet(*files[name])
+              for name, schema in schemas.LEDGER_TABLES.items()}
+    return Ledger(**tables, files=files)
+
+
+def _place(path: str) -> str:
+    parts = urlsplit(path)
+    return f"{parts.netloc}{normpath(parts.path)}/"
+
+
+def refuse_own_files(ledger: Ledger, out_folder: str) -> None:
+    """Raise ValueError if ``out_folder`` holds files of ``ledger``, which writing there would replace."""
+    taken = [p for paths in ledger.files.values() for p in paths if _place(p).startswith(_place(out_folder))]
+    if taken:
+        raise ValueError(f"{out_folder} holds tables that this job reads; write to another folder")
+
+
+def files_of(ledger: Ledger, folder: str, *names: str) -> dict[str, list[str]]:
+    """The files of the named tables; a table that was only derived is first written to ``folder``."""
+    files = {}
+    for name in names:
+        if name not in ledger.files:
+            write_table(ledger.table(name), table_path(folder, f"carried_{name}"))
+        files[name] = ledger.files.get(name) or [table_path(folder, f"carried_{name}")]
+    return files
+
+
+def write_file_list(spark: SparkSession, folder: str, files: dict[str, list[str]]) -> Ledger:
+    """Make ``folder`` a ledger whose tables consist of ``files``; return it as read back."""
+    rows = [(name, k, path) for name, paths in files.items() for k, path in enumerate(paths)]
+    write_table(spark.createDataFrame(rows, FILE_LIST_SCHEMA).coalesce(1), table_path(folder, FILE_LIST))
+    return read_ledger(spark, folder)
 
 
 def member_without_photograph(raw_member: DataFrame) -> DataFrame:

@@ -19,6 +19,8 @@ When several request kinds stream together, a request is applied only once
 every kind's stream has reached its ``seq`` (each stream arrives in ``seq``
 order), so calls still take effect in their shared order; the rest waits in
 ``pending``. ``drain`` applies whatever is left when the streams end.
+Micro-batches write even epochs and a drain the odd one after the last of
+them, so streams that start again later continue from what it applied.
 """
 
 from __future__ import annotations
@@ -45,6 +47,8 @@ OUTCOME_COLUMNS = {
     "contact_updates": ["seq", "member_no", "reject_reason"],
 }
 
+SEEN = T.StructType([T.StructField("_kind", T.StringType()), T.StructField("max_seq", T.LongType())])
+
 
 def _read_epochs(spark: SparkSession, path: str, schema: T.StructType, before: int | None) -> DataFrame:
     """Rows written by epochs lower than ``before`` (all epochs when None)."""
@@ -155,8 +159,7 @@ def _tagged_union(spark: SparkSession, sources: dict[str, str], max_files: int |
 def _frontier_state(spark: SparkSession, out: str, epoch: int, kinds: tuple[str, ...],
                     batch: DataFrame) -> tuple[DataFrame, int | None]:
     """Highest ``seq`` seen per kind up to this epoch, and the safe frontier across kinds."""
-    schema = T.StructType([T.StructField("_kind", T.StringType()), T.StructField("max_seq", T.LongType())])
-    earlier = _read_epochs(spark, f"{out}/seen", schema, epoch).drop("epoch")
+    earlier = _read_epochs(spark, f"{out}/seen", SEEN, epoch).drop("epoch")
     seen = (earlier.unionByName(batch.groupBy("_kind").agg(F.max("seq").alias("max_seq")))
             .groupBy("_kind").agg(F.max("max_seq").alias("max_seq")))
     # One row per request kind: at most four values.
@@ -210,7 +213,7 @@ def start_posting(spark: SparkSession, base: Ledger, sources: dict[str, str], ou
     gate = len(kinds) > 1
 
     def each(batch: DataFrame, epoch: int) -> None:
-        post_epoch(ledger, batch, epoch, kinds, gate)
+        post_epoch(ledger, batch, 2 * epoch, kinds, gate)
 
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -226,8 +229,7 @@ def drain(spark: SparkSession, base: Ledger, sources: dict[str, str], out: str)
     schema = T.StructType([T.StructField("_kind", T.StringType())] + [
         T.StructField(n, t) for n, t in {f.name: f.dataType for k in kinds
                                          for f in schemas.REQUEST_TABLES[k].fields}.items()])
-    epochs = _read_epochs(spark, f"{out}/pending", schema, None)
-    last = epochs.agg(F.max("epoch")).first()[0]
+    last = _read_epochs(spark, f"{out}/seen", SEEN, None).agg(F.max("epoch")).first()[0]
     if last is None:
         return
     post_epoch(ledger, empty_frame(spark, schema), int(last) + 1, kinds, True, final=True)

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from cardledger.functions.numbering import number_in_order
 from cardledger.operators import billing
 from cardledger.plans import billing as jobs
+from cardledger.plans import posting as posting_jobs
 from cardledger.plans import result_sql
+from cardledger.schemas import CONTACT_FIELDS
 from cardledger.session import Stages
 from cardledger.sources.tables import read_ledger
 from tests.compare import assert_same_rows
@@ -39,13 +41,25 @@ def test_month_end_close_bills_posted_ledger_once(spark, sf_small, scratch):
     assert statements.select("member_no").distinct().count() == n
     nums = sorted(r[0] for r in statements.select("statement_no").collect())
     assert nums == list(range(nums[0], nums[0] + n))
-    posted = read_ledger(spark, sf_small).with_tables(
-        member=spark.read.parquet(f"{scratch}/card_member.parquet"),
-        charge=spark.read.parquet(f"{scratch}/card_charge.parquet"),
-        statement=read_ledger(spark, sf_small).statement.unionByName(
-            spark.read.parquet(f"{scratch}/new_statements.parquet")))
-    again = billing.generate_statements(posted, "2025-01-31")
-    assert again.statements.count() == 0
+    closed = read_ledger(spark, scratch)
+    assert closed.statement.count() == read_ledger(spark, sf_small).statement.count() + n
+    assert billing.generate_statements(closed, "2025-01-31").statements.count() == 0
+
+
+def test_periods_continue_from_the_ledger_before(spark, odd, scratch):
+    dates = ("2025-01-10", "2025-01-20", "2025-01-31")
+    rows = {r["run_no"]: r for r in jobs.close_periods(spark, odd, dates, f"{scratch}/periods").collect()}
+    assert sorted(rows) == [1, 2, 3]
+    whole = posting_jobs.post_request_log(spark, odd, f"{scratch}/whole")
+    last = read_ledger(spark, f"{scratch}/periods/period-3")
+    fields = ["member_no", "curr_balance", *CONTACT_FIELDS]
+    assert (sorted(map(repr, last.member.select(*fields).collect()))
+            == sorted(map(repr, whole.member.select(*fields).collect())))
+    rejects = spark.read.parquet(f"{scratch}/whole/rejects.parquet")
+    assert sum(r["rejected"] for r in rows.values()) == rejects.select("table_name", "seq").distinct().count()
+    assert rows[3]["charges"] == whole.charge.count() and rows[3]["payments"] == whole.payment.count()
+    assert rows[3]["statements"] == last.statement.count()
+    assert last.statement.select("statement_no").distinct().count() == last.statement.count()
 
 
 def test_numbering_is_dense_across_partitions(spark):

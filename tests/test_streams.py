@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -98,3 +99,30 @@ def test_request_streams_follow_call_order(spark, sf_small, scratch):
     got = streams.stream_replay_requests(spark, sf_small)
     want = batch_jobs.replay_request_log(spark, sf_small, scratch)
     assert _rows(got) == _rows(want)
+
+
+def test_drained_requests_stay_applied_after_a_restart(spark, odd, scratch):
+    base = read_ledger(spark, odd)
+    kinds = ("member_requests", "charge_requests", "payment_requests", "contact_updates")
+    sources = {k: f"{scratch}/incoming/{k}" for k in kinds}
+    # Both halves of each kind are cut at the same seq, as the streams of one call sequence are.
+    requests = {k: pq.read_table(f"{odd}/{k}.parquet").sort_by("seq") for k in kinds}
+    seqs = sorted({s for t in requests.values() for s in t["seq"].to_pylist()})
+    middle = seqs[len(seqs) // 2]
+    state = stream_posting.StreamLedger(base, f"{scratch}/state")
+    applied = []
+    for half, (low, high) in enumerate(((seqs[0], middle), (middle, seqs[-1] + 1))):
+        for kind, table in requests.items():
+            os.makedirs(sources[kind], exist_ok=True)
+            rows = table.filter((pc.field("seq") >= low) & (pc.field("seq") < high))
+            pq.write_table(rows, f"{sources[kind]}/half-{half}.parquet")
+        stream_posting.start_posting(spark, base, sources, f"{scratch}/state", f"{scratch}/checkpoint").awaitTermination()
+        applied.append({r["seq"] for k in kinds for r in state.outcomes(k).select("seq").collect()})
+        stream_posting.drain(spark, base, sources, f"{scratch}/state")
+        applied.append({r["seq"] for k in kinds for r in state.outcomes(k).select("seq").collect()})
+    assert applied[0] <= applied[1] <= applied[2] <= applied[3] == set(seqs)
+    assert applied[1] == {s for s in seqs if s < middle}
+    want = posting.post_requests(base, **{k: read_requests(spark, odd, k) for k in kinds}).ledger.member
+    fields = ["member_no", "curr_balance", *posting.CONTACT_COLUMNS]
+    got = state.as_of(2 ** 62).member
+    assert sorted(map(repr, got.select(*fields).collect())) == sorted(map(repr, want.select(*fields).collect()))
