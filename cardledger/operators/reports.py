@@ -430,3 +430,82 @@ def member_churn(ledger: Ledger, as_of: str | date | None, months: int = CHURN_M
     return per_group.select("region_no", "corp_no", F.col("member_count").cast("bigint"),
                             F.col("churned").cast("bigint"),
                             (F.col("churned") / F.col("member_count")).cast("double").alias("churn_rate"))
+
+
+def provider_concentration(ledger: Ledger, k: int = 5) -> DataFrame:
+    """Per category and month, the share of charge totals that the ``k`` largest providers take.
+
+    Charges without provider count in the total only. Ranking sees one row per
+    provider, category and month, and keeps ``k`` of them.
+    """
+    period = ["category_no", "month"]
+    per_provider = (ledger.charge.where(F.col("charge_dt").isNotNull())
+                    .join(ledger.dim("card_category").select("category_no"), "category_no", "left_semi")
+                    .groupBy("category_no", calendar.month_label("charge_dt").alias("month"), "provider_no")
+                    .agg(F.coalesce(F.sum("charge_amt"), money.zero()).alias("_amt")))
+    totals = per_provider.groupBy(*period).agg(F.sum("_amt").cast(money.SUM_TYPE).alias("total_charges"),
+                                               F.count("provider_no").alias("provider_count"))
+    order = Window.partitionBy(*period).orderBy(F.col("_amt").desc(), "provider_no")
+    largest = (per_provider.where(F.col("provider_no").isNotNull())
+               .withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= k)
+               .groupBy(*period).agg(F.min_by("provider_no", "_rank").alias("top_provider_no"),
+                                     F.min_by("_amt", "_rank").alias("_top"), F.sum("_amt").alias("_top_k")))
+    total = F.when(F.col("total_charges") > 0, F.col("total_charges"))
+    return (totals.join(largest, period, "left")
+            .select(*period, "total_charges", "provider_count", "top_provider_no",
+                    money.ratio(F.col("_top"), total).alias("top_share"),
+                    money.ratio(F.col("_top_k"), total).alias("top_k_share")))
+
+
+def statement_reconciliation(ledger: Ledger) -> DataFrame:
+    """Statement numbers whose statement and stamped charges disagree, with the first reason that applies."""
+    charges = (ledger.charge.where(F.col("statement_no").isNotNull()).groupBy("statement_no", "member_no")
+               .agg(F.count(F.lit(1)).alias("_n"), F.sum("charge_amt").alias("_amt")))
+    statements = (ledger.statement.where(F.col("statement_no").isNotNull())
+                  .select("statement_no", F.col("member_no").alias("_owner"), "statement_amt", F.lit(True).alias("_issued")))
+    own = F.coalesce(F.col("member_no") == F.col("_owner"), F.lit(False))
+    compared = (statements.join(charges, "statement_no", "full").groupBy("statement_no")
+                .agg(F.max("_issued").alias("_issued"), F.max("statement_amt").alias("statement_amt"),
+                     F.round(F.coalesce(F.sum("_amt"), money.zero()), 2).cast(money.SUM_TYPE).alias("charged_amt"),
+                     F.coalesce(F.sum("_n"), F.lit(0)).alias("charge_count"),
+                     F.coalesce(F.sum(F.when(~own, F.col("_n"))), F.lit(0)).alias("other_member_charges")))
+    issue = (F.when(F.col("_issued").isNull(), "no statement")
+             .when(F.col("charge_count") == 0, "no charges")
+             .when(F.col("other_member_charges") > 0, "other member")
+             .when(~F.col("statement_amt").eqNullSafe(F.col("charged_amt")), "amount differs"))
+    return (compared.withColumn("issue", issue).where(F.col("issue").isNotNull())
+            .select("statement_no", "issue", "statement_amt", "charged_amt", "charge_count", "other_member_charges"))
+
+
+# Age groups of open amounts, oldest first, each with the fewest days past due it holds.
+AGES = {"days_over_90": 91, "days_61_90": 61, "days_31_60": 31, "days_1_30": 1, "not_due": None}
+
+
+def aged_receivables(ledger: Ledger, as_of: str | date | None) -> DataFrame:
+    """What each member still owes on ``as_of``, by days past due, after payments settled the oldest statements.
+
+    An age group is settled before the next younger one, so its open part
+    follows from the group sums: statements are summed per member, not sorted.
+    """
+    d = calendar.as_date(as_of)
+    end = calendar.ts_literal(calendar.day_start(d, 1))
+    paid = (ledger.payment.where(F.col("payment_dt") < end).groupBy("member_no")
+            .agg(F.greatest(F.sum("payment_amt"), money.zero()).alias("_paid")))
+    days = F.datediff(F.lit(d), F.to_date("due_dt"))
+    age = F.lit("not_due")
+    for name, least in reversed(AGES.items()):
+        age = age if least is None else F.when(days >= least, name).otherwise(age)
+    billed = (ledger.statement
+              .where((F.col("statement_dt") < end) & F.col("due_dt").isNotNull() & (F.col("statement_amt") > 0))
+              .withColumn("_age", age).groupBy("member_no")
+              .agg(*(F.coalesce(F.sum(F.when(F.col("_age") == a, F.col("statement_amt"))), money.zero()).alias(a)
+                     for a in AGES)))
+    left, opened = F.coalesce(F.col("_paid"), money.zero()), {}
+    for name in AGES:
+        opened[name] = F.greatest(F.col(name) - left, money.zero()).cast(money.SUM_TYPE)
+        left = F.greatest(left - F.col(name), money.zero()).cast(money.SUM_TYPE)
+    return (billed.join(ledger.member.select("member_no"), "member_no", "left_semi")
+            .join(paid, "member_no", "left")
+            .select("member_no", *(opened[a].alias(a) for a in reversed(AGES)))
+            .withColumn("open_amt", sum((F.col(a) for a in AGES), money.zero()).cast(money.SUM_TYPE))
+            .where(F.col("open_amt") > 0).select("member_no", "open_amt", *reversed(AGES)))

@@ -107,3 +107,18 @@ def card_expiry_report(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS
 def member_churn(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Members per region and corporation, and those with no charge in the six months before ``as_of``."""
     return reports.member_churn(read_ledger(spark, folder), as_of)
+
+
+def provider_concentration(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Per category and month, how much of the charges the largest providers take."""
+    return reports.provider_concentration(read_ledger(spark, folder), k)
+
+
+def statement_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Statements that do not agree with the charges stamped with their number."""
+    return reports.statement_reconciliation(read_ledger(spark, folder))
+
+
+def aged_receivables(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Open amounts per member on ``as_of``, by days past due."""
+    return reports.aged_receivables(read_ledger(spark, folder), as_of)

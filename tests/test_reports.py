@@ -33,6 +33,9 @@ JOBS = {
     "payment_delinquency_by_region": reports.payment_delinquency_by_region,
     "card_expiry_report": reports.card_expiry_report,
     "member_churn": reports.member_churn,
+    "provider_concentration": reports.provider_concentration,
+    "statement_reconciliation": reports.statement_reconciliation,
+    "aged_receivables": reports.aged_receivables,
 }
 
 
