@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cardledger.llm import decontamination, near_duplicates, quality, similar_lines, toxicity
 from cardledger.llm.components import connected_components
 from cardledger.llm.edits import banded_edit_distance
+from cardledger.llm.text import WordHashes, shingle_hashes
 from cardledger.session import Stages
 
 SCHEMA = "doc_id bigint, text string, source string, size int, words string, id int"
@@ -69,6 +70,13 @@ def test_near_copies_form_one_group_and_odd_rows_stay(spark, scratch):
     assert near_duplicates.near_duplicate_groups(docs.limit(0), Stages(spark, "test")).count() == 0
 
 
+def test_a_repeated_sentence_leaves_most_sketch_keys():
+    text = prose(13, 300)
+    one, two = (near_duplicates.order_min_hashes(shingle_hashes(WordHashes().of(x), near_duplicates.SHINGLE_WORDS))
+                for x in (text, text + text[100:112]))
+    assert (one == two).sum() > near_duplicates.SLOTS / 2
+
+
 def test_similar_lines_equal_brute_force(spark):
     pick = random.Random(7)
     lines = []
