@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,6 +71,30 @@ def test_near_copies_form_one_group_and_odd_rows_stay(spark, scratch):
     assert near_duplicates.near_duplicate_groups(docs.limit(0), Stages(spark, "test")).count() == 0
 
 
+def test_variants_that_only_resemble_their_original_join_it(spark):
+    pick, original = random.Random(11), prose(12, 400)
+    texts = [(20, " ".join(original))]
+    for k in [*range(20), *range(21, 41)]:
+        at = pick.randrange(400)
+        texts.append((k, " ".join(original[:at] + prose(1000 + k, 85) + original[at:])))
+    found = near_duplicates.near_duplicate_groups(table(spark, texts), Stages(spark, "test"))
+    assert {r.group_id for r in found.collect()} == {0}
+
+
+def test_all_members_of_a_bucket_are_compared(spark):
+    """Texts in a chain, each similar to the next only, and others that resemble none; blocks of 3 members."""
+    words = [[f"w{k}" for k in range(8 * n, 8 * n + 100)] for n in range(12)]
+    words += [[f"x{n}-{k}" for k in range(100)] for n in range(8)]
+    ids = random.Random(3).sample(range(100), 20)
+    codes = {w: k for k, w in enumerate(sorted({w for x in words for w in x}))}
+    rows = [(i, np.array([codes[w] for w in x], dtype=np.uint32).tobytes()) for i, x in zip(ids, words)]
+    buckets = spark.createDataFrame([(5, i, 20) for i in ids], "key bigint, id bigint, reach bigint")
+    found = near_duplicates.bucket_components(buckets, spark.createDataFrame(rows, "id bigint, codes binary"),
+                                              Stages(spark, "test"), block=3)
+    groups = {r.node: r.component for r in found.collect()}
+    assert groups == {i: min(ids[:12]) for i in ids[:12]}
+
+
 def test_a_repeated_sentence_leaves_most_sketch_keys():
     text = prose(13, 300)
     one, two = (near_duplicates.order_min_hashes(shingle_hashes(WordHashes().of(x), near_duplicates.SHINGLE_WORDS))
