@@ -105,8 +105,8 @@ def test_a_repeated_sentence_leaves_most_sketch_keys():
 def test_similar_lines_equal_brute_force(spark):
     pick = random.Random(7)
     lines = []
-    for _ in range(25):
-        base = pick.choices("abc", k=pick.randrange(30, 35))
+    for length in [*range(30, 35)] * 5 + [*range(1, 30)]:
+        base = pick.choices("abc", k=length)
         for _ in range(5):
             line = list(base)
             for _ in range(pick.randrange(4)):
@@ -114,14 +114,15 @@ def test_similar_lines_equal_brute_force(spark):
             lines.append("".join(line))
     docs = table(spark, [(k, x) for k, x in enumerate(lines)] + [(900, None), (901, ""), (902, "short\nshorT\n\n")])
     found = {r.doc_id: r for r in similar_lines.similar_lines(docs, Stages(spark, "test")).where("doc_id < 900").collect()}
-    different = [x for x in set(lines) if len(x) >= 30]
+    different = set(lines) - {""}
+    assert {lines[k] for k in found} == different
     for doc_id, row in found.items():
         line = lines[doc_id]
-        want = sum(x != line and plain_edit_distance(x, line) <= 2 for x in different) if len(line) >= 30 else 0
+        want = sum(x != line and plain_edit_distance(x, line) <= 2 for x in different)
         assert row.links == want, line
         assert row.copies == lines.count(line)
     short = similar_lines.similar_lines(docs, Stages(spark, "test")).where("doc_id = 902").collect()
-    assert [r.links for r in short] == [0, 0]
+    assert [r.links for r in short] == [1, 1]
     assert similar_lines.similar_lines(docs.limit(0), Stages(spark, "test")).count() == 0
 
 
