@@ -208,16 +208,11 @@ def recent_payment_activity(ledger: Ledger, as_of: str | date | None) -> DataFra
     """Payments in the 30 days up to ``as_of`` per known member, and days since the last one."""
     d = calendar.as_date(as_of)
     start, end = calendar.day_start(d, -30), calendar.day_start(d, 1)
-    ts = F.col("payment_dt")
-    in_window = calendar.in_range(ts, start, end)
     recent = (ledger.payment
-              .where(F.col("member_no").isNotNull() & (ts <= calendar.ts_literal(end))
-                     & (ts >= calendar.ts_literal(start)))
+              .where(F.col("member_no").isNotNull() & calendar.in_range(F.col("payment_dt"), start, end))
               .groupBy("member_no")
-              .agg(F.count_if(in_window).alias("payments_30d"),
-                   F.sum(F.when(in_window, F.col("payment_amt"))).alias("amount_30d"),
-                   F.max(ts).alias("last_payment_dt"))
-              .where(F.col("payments_30d") > 0)
+              .agg(F.count(F.lit(1)).alias("payments_30d"), F.sum("payment_amt").alias("amount_30d"),
+                   F.max("payment_dt").alias("last_payment_dt"))
               .join(ledger.member.select("member_no"), "member_no", "left_semi"))
     return recent.select(
         "member_no", "payments_30d",

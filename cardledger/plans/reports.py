@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardledger.operators import reports
+from cardledger.operators import reports, screening
 from cardledger.plans.views import DEFAULT_AS_OF
 from cardledger.sources.tables import read_ledger
 
@@ -122,3 +122,8 @@ def statement_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def aged_receivables(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Open amounts per member on ``as_of``, by days past due."""
     return reports.aged_receivables(read_ledger(spark, folder), as_of)
+
+
+def unusual_charges(spark: SparkSession, folder: str, days: int, least: int, factor: int) -> DataFrame:
+    """Charges far above what their members spent in the days before, for review."""
+    return screening.unusual_charges(read_ledger(spark, folder), days, least, factor)

@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+from decimal import Decimal
+from functools import partial
+
 import pytest
 
+from cardledger import schemas
+from cardledger.operators import reports as report_operators
+from cardledger.operators import screening
 from cardledger.plans import audit, result_sql, reports
 from tests.compare import assert_same_rows
+from tests.edge_ledger import edge_ledger
 
 JOBS = {
     "audit_balance_mismatch": audit.audit_balance_mismatch,
@@ -36,6 +44,7 @@ JOBS = {
     "provider_concentration": reports.provider_concentration,
     "statement_reconciliation": reports.statement_reconciliation,
     "aged_receivables": reports.aged_receivables,
+    "unusual_charges": partial(reports.unusual_charges, days=90, least=10, factor=10),
 }
 
 
@@ -100,3 +109,38 @@ def test_paid_late_is_about_reaching_the_amount(spark):
                                             payment=spark.createDataFrame(payments, schemas.PAYMENT))
     found = {r["statement_no"]: r["paid_late"] for r in statement_payment_status(ledger).collect()}
     assert found == {1: False, 2: True, 3: None}
+
+
+def test_a_payment_at_the_end_of_the_window_is_later(spark):
+    payments = [(1, 1, Decimal(5), datetime(2024, 11, 15, 23, 59, 59), "", None),
+                (2, 1, Decimal(7), datetime(2024, 11, 16), "", None), (3, 2, Decimal(7), datetime(2024, 11, 16), "", None),
+                (4, 3, None, datetime(2024, 10, 16), "", None), (5, 3, Decimal(1), datetime(2024, 10, 15, 23, 59, 59), "", None)]
+    ledger = edge_ledger(spark).with_tables(payment=spark.createDataFrame(payments, schemas.PAYMENT))
+    found = report_operators.recent_payment_activity(ledger, "2024-11-15").orderBy("member_no").collect()
+    assert [tuple(r) for r in found] == [(1, 1, Decimal(5), datetime(2024, 11, 15, 23, 59, 59), 0),
+                                         (3, 1, None, datetime(2024, 10, 16), 30)]
+
+
+def test_unusual_charges_follow_the_history_of_each_moment(spark):
+    """A busy member over many blocks of time, with ties, refunds and charges exactly at the edge of the history."""
+    start = datetime(2023, 12, 31, 23, 59, 59, 999_999)
+    charges = []
+    for k in range(900):
+        at = start + timedelta(hours=6 * (k // 3), microseconds=k % 2)
+        charges.append((k, 1, 1, 1, Decimal(k % 17 - 2 if k % 41 else 90), at, "", None))
+    charges += [(1000 + k, 2, 1, 1, Decimal(2), start, "", None) for k in range(3)]
+    charges += [(1010, 2, 1, 1, Decimal(50), start + timedelta(days=5), "", None),
+                (1011, 2, 1, 1, Decimal(50), start + timedelta(days=5, microseconds=1), "", None),
+                (1012, None, 1, 1, Decimal(999), start + timedelta(days=5), "", None),
+                (1013, 2, 1, 1, Decimal(999), None, "", None), (1014, 2, 1, 1, None, start + timedelta(days=5), "", None)]
+    expected = []
+    for no, member, _, _, amount, at, *_ in charges:
+        if member is None or at is None or amount is None:
+            continue
+        history = [c[4] for c in charges if c[1] == member and c[5] and c[4] and c[4] > 0 and at - timedelta(days=5) <= c[5] < at]
+        if len(history) >= 3 and amount * len(history) > 8 * sum(history):
+            expected.append((no, len(history), round(float(sum(history)) / len(history), 8)))
+    ledger = edge_ledger(spark).with_tables(charge=spark.createDataFrame(charges, schemas.CHARGE))
+    found = screening.unusual_charges(ledger, days=5, least=3, factor=8).collect()
+    assert sorted((r.charge_no, r.history_count, float(r.history_avg)) for r in found) == expected
+    assert {1010} < {no for no, *_ in expected}
