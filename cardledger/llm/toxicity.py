@@ -34,10 +34,11 @@ REJECT_FROM = 0.7
 def maximal_segments(runs: list[tuple[int, int, float]]) -> list[tuple[int, int, float]]:
     """All maximal scoring segments of ``(start, end, score)`` runs that follow one another, in text order.
 
-    Each segment kept so far holds the running sum before and after it. A new run joins earlier segments when
-    that raises the sum, so every run is handled a constant number of times on average.
+    Each segment kept so far holds the running sum before and after it, and the place of the nearest earlier segment with
+    a smaller sum before it. A new run joins earlier segments when that raises the sum. The search for them follows the
+    stored places and passes over no segment twice, so the time is linear in the runs.
     """
-    kept: list[tuple[int, int, float, float]] = []
+    kept: list[tuple[int, int, float, float, int]] = []
     total = 0.0
     for start, end, score in runs:
         before, total = total, total + score
@@ -47,13 +48,15 @@ def maximal_segments(runs: list[tuple[int, int, float]]) -> list[tuple[int, int,
         while kept:
             k = len(kept) - 1
             while k >= 0 and kept[k][2] >= left:
-                k -= 1
+                k = kept[k][4]
             if k < 0 or kept[k][3] >= after:
                 break
             start, left = kept[k][0], kept[k][2]
             del kept[k:]
-        kept.append((start, end, left, after))
-    return [(start, end, after - left) for start, end, left, after in kept]
+        else:
+            k = -1
+        kept.append((start, end, left, after, k))
+    return [(start, end, after - left) for start, end, left, after, _ in kept]
 
 
 class Lexicon(dict):
