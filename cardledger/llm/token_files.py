@@ -30,7 +30,7 @@ END_ID = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 CACHED_PIECES = 400_000
 TEXTS_AT_ONCE = 64
-UNCUTTABLE = re.compile(r"\s\s(?:\s|\Z)")
+UNCUTTABLE = r"\s\s(?:\s|\Z)"
 _WRITTEN = "doc_id bigint, copy bigint, shard string, part int, n_tokens bigint"
 _READ = "doc_id bigint, copy bigint, shard string, start bigint, n_tokens bigint, ids_crc32 bigint"
 
@@ -40,15 +40,18 @@ class Encoder:
 
     The byte-level vocabulary cuts a text before each space and line break unless three or more white-space
     characters meet, or two at its end; such texts are encoded in one go. In all others, the pieces between these
-    cuts are looked up, and those not seen lately are encoded together.
+    cuts are looked up, and those not seen lately are encoded together. The names of special tokens become these tokens,
+    as the tokenizer does it by default; with ``names_are_text`` they are ordinary text.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, names_are_text: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task for each core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their names within a text are ordinary text
+        self.tokenizer.encode_special_tokens = names_are_text
+        names = [] if names_are_text else [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.uncuttable = re.compile("|".join([UNCUTTABLE, *names]))
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.line_break = int(self._ids("\n")[0])
         self.recent: dict[str, bytes] = {}
@@ -83,7 +86,7 @@ class Encoder:
         out = []
         for first in range(0, len(texts), TEXTS_AT_ONCE):
             group = texts[first:first + TEXTS_AT_ONCE]
-            cut = [None if UNCUTTABLE.search(x) else x.replace("\n", " \n").split(" ")[1:] for x in map("\n{}".format, group)]
+            cut = [None if self.uncuttable.search(x) else x.replace("\n", " \n").split(" ")[1:] for x in map("\n{}".format, group)]
             if len(self.recent) > CACHED_PIECES:
                 self.recent, self.older = {}, self.recent
             self._learn(list(set().union(*filter(None, cut)).difference(self.recent)))

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from cardledger.llm import mixing, neighbours, reputation, token_files, warc
 from cardledger.session import Stages
@@ -57,8 +58,13 @@ def test_remembered_pieces_encode_like_whole_texts():
     pick = random.Random(1)
     parts = [" ", "\n", "\t", "\r", "\u00a0", "a", "The", "'s", "1", "!", ",", "é", "<|endoftext|>", "\x00", "漢", "\U0001f600"]
     texts = ["".join(pick.choices(parts, k=pick.randrange(10))) for _ in range(5000)]
-    encoder = token_files.Encoder(definition())
-    assert encoder.encode(texts) == [encoder._whole(x) for x in texts]
+    for names_are_text in (False, True):
+        encoder = token_files.Encoder(definition(), names_are_text)
+        assert encoder.encode(texts) == [encoder._whole(x) for x in texts]
+    plain = Tokenizer.from_str(definition())
+    text = "a <|endoftext|> b"
+    found = np.frombuffer(token_files.Encoder(definition()).encode([text])[0], dtype="<u2").tolist()
+    assert found == plain.encode(text, add_special_tokens=False).ids
 
 
 def test_perfect_index_gives_each_key_its_own_slot():
