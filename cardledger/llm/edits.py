@@ -22,18 +22,24 @@ def banded_edit_distance(a: Sequence[Hashable], b: Sequence[Hashable], limit: in
     if not rows or not columns:
         return rows + columns
     limit = min(limit, max(rows, columns))
-    where: dict[Hashable, int] = {}
-    for i, symbol in enumerate(a):
-        where[symbol] = where.get(symbol, 0) | 1 << i
+    # Where each symbol of ``a`` stands in the band of the column that was current when it was last met.
+    where: dict[Hashable, tuple[int, int]] = {}
+
+    def in_band(symbol: Hashable, column: int) -> int:
+        mask, at = where.get(symbol, (0, column))
+        return mask >> (column - at)
+
+    for i, symbol in enumerate(a[:limit]):
+        where[symbol] = in_band(symbol, 1) | 1 << (i + limit), 1
     full = (1 << (2 * limit + 1)) - 1
     up = full ^ ((1 << limit) - 1)  # rows of the band where the cell is one above its upper neighbour
     down = 0                        # rows where it is one below
     score = min(rows, limit)        # of the band's lowest cell inside the table
     lowest = 1 << 2 * limit
     for j in range(1, columns + 1):
-        first = j - limit - 1       # the row of ``a`` at the band's top
-        equal = where.get(b[j - 1], 0)
-        equal = (equal >> first if first >= 0 else equal << -first) & full
+        if j + limit <= rows:       # a row enters the band at its lower end
+            where[a[j + limit - 1]] = in_band(a[j + limit - 1], j) | lowest, j
+        equal = in_band(b[j - 1], j)
         diagonal = ((((equal & up) + up) ^ up) | equal | down) & full
         right_up = (down | ~(diagonal | up)) & full
         right_down = diagonal & up
