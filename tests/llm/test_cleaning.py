@@ -95,6 +95,38 @@ def test_all_members_of_a_bucket_are_compared(spark):
     assert groups == {i: min(ids[:12]) for i in ids[:12]}
 
 
+def test_near_copies_are_found_among_many_texts_with_the_same_passage(spark):
+    """600 unlike texts hold the same long passage; 80 of them have a near copy that differs outside of it."""
+    pick, passage = random.Random(21), prose(50, 160)
+    own = [prose(2000 + k, 100) for k in range(600)]
+    texts = [(k, " ".join(w[:50] + passage + w[50:])) for k, w in enumerate(own)]
+    for k in range(80):
+        changed = [w if pick.random() > 0.08 else "changed" for w in own[k]]
+        texts.append((1000 + k, " ".join(changed[:50] + passage + changed[50:])))
+    compared = []
+
+    class Counted(Stages):
+        def __call__(self, df, name):
+            written = super().__call__(df, name)
+            if name == "candidates":
+                compared.append(written.count())
+            return written
+
+    found = near_duplicates.near_duplicate_groups(table(spark, texts), Counted(spark, "test")).collect()
+    groups = {r.doc_id: r.group_id for r in found}
+    assert sum(groups[1000 + k] == k for k in range(80)) >= 76
+    assert all(groups[k] == k for k in range(600))
+    assert max(compared) < 8 * len(texts)  # all pairs would be 230,000
+
+
+def test_long_texts_are_compared_within_the_band():
+    pick = random.Random(4)
+    long = [pick.randrange(50) for _ in range(300_000)]
+    other = long[:1000] + [99] + long[1000:200_000] + long[200_001:]
+    assert banded_edit_distance(long, other, 2) == 2
+    assert banded_edit_distance(long, other[1:], 2) is None
+
+
 def test_a_repeated_sentence_leaves_most_sketch_keys():
     text = prose(13, 300)
     one, two = (near_duplicates.order_min_hashes(shingle_hashes(WordHashes().of(x), near_duplicates.SHINGLE_WORDS))
@@ -112,17 +144,17 @@ def test_similar_lines_equal_brute_force(spark):
             for _ in range(pick.randrange(4)):
                 line[pick.randrange(len(line))] = pick.choice(["", "a", "bc"])
             lines.append("".join(line))
-    docs = table(spark, [(k, x) for k, x in enumerate(lines)] + [(900, None), (901, ""), (902, "short\nshorT\n\n")])
+    docs = table(spark, [(k, x) for k, x in enumerate(lines)] + [(900, None), (901, ""), (902, "a short line\n\ta short linE \r\n\nshort\nshorT")])
     found = {r.doc_id: r for r in similar_lines.similar_lines(docs, Stages(spark, "test")).where("doc_id < 900").collect()}
     different = set(lines) - {""}
     assert {lines[k] for k in found} == different
     for doc_id, row in found.items():
         line = lines[doc_id]
-        want = sum(x != line and plain_edit_distance(x, line) <= 2 for x in different)
+        want = sum(x != line and plain_edit_distance(x, line) <= min(2, min(len(x), len(line)) // 10) for x in different)
         assert row.links == want, line
         assert row.copies == lines.count(line)
     short = similar_lines.similar_lines(docs, Stages(spark, "test")).where("doc_id = 902").collect()
-    assert [r.links for r in short] == [1, 1]
+    assert sorted(r.links for r in short) == [0, 0, 1, 1]
     assert similar_lines.similar_lines(docs.limit(0), Stages(spark, "test")).count() == 0
 
 
@@ -172,6 +204,14 @@ def test_maximal_segments_equal_their_definition():
         assert [x[2] for x in found] == pytest.approx([x[2] for x in want])
 
 
+def test_segments_of_a_very_long_text():
+    """Each run lowers the sum a little more, so that every segment stays open until the end."""
+    runs = [(k, k + 1, 1.0 if k % 2 else -1.5) for k in range(400_000)]
+    assert len(toxicity.maximal_segments(runs)) == 200_000
+    runs = [(k, k + 1, 1.5 if k % 2 else -1.0) for k in range(400_000)]
+    assert [x[:2] for x in toxicity.maximal_segments(runs)] == [(1, 400_000)]
+
+
 def labelled(spark, bad_words, column):
     """Half of the documents hold made-up bad words at random places."""
     pick, rows, labels = random.Random(5), [], []
