@@ -21,9 +21,11 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from cardledger.llm.text import CACHED_WORDS, mixed
 from cardledger.session import Stages, table_path
@@ -32,14 +34,14 @@ LEAST_COUNT = 30
 LONGEST = 4
 REPORTED = 2000
 COVERED_PERCENT = 80
-BUDGET = 4_000_000        # suffixes of one group
+BUDGET = 2_000_000        # suffixes of one group
 _SLICES = 4096            # of the first words' hashes
 _CELL_BITS, _PART_BITS = 24, 20
 _POSITIONS = 2_000_000    # read before equal suffixes are combined
 
 # Capital letters become small, what ends a piece becomes a full stop; all other bytes stay.
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + b"." * 9)
-_COUNTS = "lang string, word string, hash bigint, n bigint, part int, cells binary"
+_COUNTS = "lang string, word string, n bigint, part int, cells binary"
 _SUFFIXES = "w1 bigint, w2 bigint, w3 bigint, w4 bigint, n bigint"
 _WORDS = ["w1", "w2", "w3", "w4"]
 
@@ -100,18 +102,16 @@ def _positions(batches, counters: dict[str, Counter] | None = None):
 
 def _first_pass(least_count: int):
     """Counts of words, and of word pairs by cell; a cell stops counting at ``least_count`` or 255."""
-    schema = pa.schema([("lang", pa.string()), ("word", pa.string()), ("hash", pa.int64()), ("n", pa.int64()),
-                        ("part", pa.int32()), ("cells", pa.binary())])
+    schema = pa.schema([("lang", pa.string()), ("word", pa.string()), ("n", pa.int64()), ("part", pa.int32()),
+                        ("cells", pa.binary())])
 
     def words_of(counters):
         for lang, counter in counters.items():
             counter.pop(b".", None)
-            found = list(counter)
-            hashes = _Hashes(lang).of(found)[:-1].view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(found), pa.string()), pa.array(found, pa.binary()).cast(pa.string()), pa.array(hashes),
-                 pa.array(counter.values(), pa.int64()), pa.nulls(len(found), pa.int32()),
-                 pa.nulls(len(found), pa.binary())], schema=schema)
+                [pa.array([lang] * len(counter), pa.string()), pa.array(counter, pa.binary()).cast(pa.string()),
+                 pa.array(counter.values(), pa.int64()), pa.nulls(len(counter), pa.int32()),
+                 pa.nulls(len(counter), pa.binary())], schema=schema)
         counters.clear()
 
     def count(batches):
@@ -126,12 +126,19 @@ def _first_pass(least_count: int):
         parts = cells.reshape(-1, 1 << _PART_BITS)
         used = np.flatnonzero(parts.any(axis=1))
         yield pa.RecordBatch.from_arrays(
-            [*(pa.nulls(len(used), schema.field(k).type) for k in range(4)), pa.array(used, pa.int32()),
+            [*(pa.nulls(len(used), schema.field(k).type) for k in range(3)), pa.array(used, pa.int32()),
              pa.array([zlib.compress(parts[k], 1) for k in used], pa.binary())], schema=schema)
 
     return count
 
 
+@F.arrow_udf(LongType())
+def _word_hash(lang: pa.Array, word: pa.Array) -> pa.Array:
+    hashes: dict[str, _Hashes] = {}
+    out = [hashes.setdefault(x, _Hashes(x))[y.encode()] for x, y in zip(lang.to_pylist(), word.to_pylist())]
+    return pa.array(np.array(out, dtype=np.uint64).view(np.int64))
+
+
 def _frequent_cells(least_count: int):
     """One bit per cell of a part: whether the tasks' counts reach ``least_count`` together."""
     def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,7 +200,8 @@ def phrase_counts(texts: DataFrame, stage: Stages, least_count: int = LEAST_COUN
     All words are counted; phrases of 2 to 4 words are those that occur ``least_count`` times or more.
     """
     first = stage(texts.mapInArrow(_first_pass(least_count), _COUNTS), "first-pass")
-    words = stage(first.where("part IS NULL").groupBy("lang", "word", "hash").agg(F.sum("n").alias("n")), "words")
+    words = stage(first.where("part IS NULL").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+                  .withColumn("hash", _word_hash("lang", "word")), "words")
     frequent = np.zeros(1 << _CELL_BITS - 3, dtype=np.uint8)
     # The table of pairs has the same 2 MB whatever the input.
     for row in (first.where("part IS NOT NULL").select("part", "cells").groupBy("part")
@@ -209,10 +217,17 @@ def phrase_counts(texts: DataFrame, stage: Stages, least_count: int = LEAST_COUN
     before = F.coalesce(F.sum("size").over(Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     groups = sizes.select("slice", F.floor(before / budget).alias("group"), F.ceil(F.col("size") / budget).alias("parts"))
     suffixes = texts.mapInArrow(_suffixes(frequent), _SUFFIXES).withColumn("slice", slice_of("w1"))
-    split = F.pmod(F.xxhash64("w2", "w3", "w4"), F.col("parts"))
-    dealt = suffixes.join(F.broadcast(groups), "slice").select(*_WORDS, "n", (F.col("group") + split).alias("group"))
-    counted = dealt.groupBy("group").applyInArrow(subtree_counts, _SUFFIXES)
-    # A prefix that was split has a subtree in several groups.
+    split = F.pmod(F.xxhash64("w2", "w3"), F.col("parts"))
+    dealt = (suffixes.join(F.broadcast(groups), "slice")
+             .select(*_WORDS, "n", (F.col("group") + split).alias("group"), (F.col("parts") == 1).alias("whole")))
+
+    def counts_of(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        found = subtree_counts(table)
+        partial = pc.and_(pc.equal(found["w3"], 0), not key[1].as_py())
+        return found.filter(pc.or_(pc.greater_equal(found["n"], least_count), partial))
+
+    counted = dealt.groupBy("group", "whole").applyInArrow(counts_of, _SUFFIXES)
+    # A prefix that was split has its pairs in several groups; only their total tells whether a pair is frequent.
     phrases = counted.groupBy(*_WORDS).agg(F.sum("n").alias("a")).where(F.col("a") >= least_count)
     return words, stage(phrases.select(F.filter(F.array(*_WORDS), lambda w: w != 0).alias("words"), "a"), "phrases")
 
