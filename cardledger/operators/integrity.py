@@ -2,10 +2,10 @@
 
 Parquet enforces none of the ledger's declared constraints, so they are
 checked as plans. Per-column rules for one table run in a single scan with
-one conditional count per rule. Reference checks first count the child rows
-per value (map-side aggregation collapses a hot value) and only then look the
-distinct values up in the parent, so a value held by a third of the rows
-costs no more than any other.
+one conditional count per rule. A second scan serves all its keys: each row
+gives its own key and the keys it refers to, and these are counted per value in
+one shuffle for the whole ledger. Counting starts before the shuffle, so a value
+held by a third of the rows costs no more than any other.
 """
 
 from __future__ import annotations
@@ -16,11 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardledger import schemas
-from cardledger.functions.joins import checked_broadcast
 from cardledger.sources.tables import Ledger
 
 KEYS = {name: schema.fields[0].name for name, schema in schemas.LEDGER_TABLES.items()}
 
+# Where the key values of each table occur: first in its own key column, then in the columns that refer to it.
+KEY_USES = {
+    parent: [(parent, "primary_key", key)] + [(child, "foreign_key", col) for child, col, to, _ in schemas.FOREIGN_KEYS
+                                              if to == parent]
+    for parent, key in KEYS.items()
+}
+
 
 def _column_rules(name: str, df: DataFrame) -> DataFrame:
     """``table_name, rule, column_name, violations`` for not-null and width rules of one table."""
@@ -38,37 +44,31 @@ def _column_rules(name: str, df: DataFrame) -> DataFrame:
         F.lit(name).alias("table_name"), "e.rule", "e.column_name", "e.violations")
 
 
-def _duplicate_keys(name: str, df: DataFrame) -> DataFrame:
-    key = KEYS[name]
-    repeated = (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") > 1))
-    return repeated.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("violations")).select(
-        F.lit(name).alias("table_name"), F.lit("primary_key").alias("rule"),
-        F.lit(key).alias("column_name"), "violations")
-
-
-def _dangling(ledger: Ledger, child: str, col: str, parent: str, parent_key: str) -> DataFrame:
-    per_value = (ledger.table(child).where(F.col(col).isNotNull())
-                 .groupBy(col).agg(F.count(F.lit(1)).alias("_n")))
-    parents = ledger.table(parent).select(F.col(parent_key).alias(col))
-    if parent in schemas.DIMENSIONS:
-        parents = checked_broadcast(parents)
-    missing = per_value.join(parents, col, "left_anti")
-    return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("violations")).select(
-        F.lit(child).alias("table_name"), F.lit("foreign_key").alias("rule"),
-        F.lit(col).alias("column_name"), "violations")
+def _key_rules(ledger: Ledger) -> DataFrame:
+    """``table_name, rule, column_name, violations`` for repeated keys and references without a parent row."""
+    values = []
+    for name in schemas.LEDGER_TABLES:
+        found = [F.struct(F.lit(parent).alias("parent"), F.lit(use).alias("use"), F.col(col).alias("value"))
+                 for parent, uses in KEY_USES.items() for use, (table, _, col) in enumerate(uses) if table == name]
+        values.append(ledger.table(name).select(F.inline(F.array(*found))))
+    uses = range(max(map(len, KEY_USES.values())))
+    per_value = (reduce(DataFrame.unionByName, values).where(F.col("value").isNotNull()).groupBy("parent", "value")
+                 .agg(*[F.count_if(F.col("use") == use).alias(f"rows_{use}") for use in uses]))
+    own = F.col("rows_0")
+    broken = [F.sum(F.when(own == 0 if use else own > 1, F.col(f"rows_{use}")).otherwise(0)) for use in uses]
+    totals = per_value.groupBy("parent").agg(F.array(*broken).alias("broken"))
+    rules = ledger.spark.createDataFrame([(parent, use, *rule) for parent, found in KEY_USES.items()
+                                          for use, rule in enumerate(found)],
+                                         "parent string, use int, table_name string, rule string, column_name string")
+    return (totals.select("parent", F.posexplode("broken").alias("use", "violations"))
+            .join(F.broadcast(rules), ["parent", "use"])
+            .select("table_name", "rule", "column_name", "violations"))
 
 
 def constraint_violations(ledger: Ledger) -> DataFrame:
     """Rows breaking each rule, per table and column; only rules with violations."""
-    parts = []
-    for name in schemas.LEDGER_TABLES:
-        df = ledger.table(name)
-        parts.append(_column_rules(name, df))
-        parts.append(_duplicate_keys(name, df))
-    for child, col, parent, parent_key in schemas.FOREIGN_KEYS:
-        parts.append(_dangling(ledger, child, col, parent, parent_key))
-    result = reduce(DataFrame.unionByName, parts)
+    parts = [_column_rules(name, ledger.table(name)) for name in schemas.LEDGER_TABLES]
+    result = reduce(DataFrame.unionByName, [*parts, _key_rules(ledger)])
     return result.where(F.col("violations") > 0).withColumn("violations", F.col("violations").cast("bigint"))
 
 

@@ -6,6 +6,7 @@ from functools import partial
 
 import pytest
 
+from cardledger import schemas
 from cardledger.operators import integrity
 from cardledger.plans import integrity as jobs
 from cardledger.plans import result_sql
@@ -43,6 +44,13 @@ def test_seeded_violations_are_found(spark, sf_small):
     assert got[("card_charge", "foreign_key", "member_no")] > 0
 
 
+def test_each_table_is_scanned_twice(spark, sf_small, capsys):
+    jobs.constraint_violations(spark, sf_small).explain()
+    plan = capsys.readouterr().out
+    for name in schemas.LEDGER_TABLES:
+        assert sum("FileScan" in line and f"/{name}.parquet" in line for line in plan.splitlines()) == 2, name
+
+
 def test_load_ledger_round_trips_and_reruns(spark, odd, scratch):
     counts = {r["table_name"]: r["row_count"] for r in jobs.load_ledger(spark, odd, scratch).collect()}
     source = read_ledger(spark, odd)
