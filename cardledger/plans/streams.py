@@ -50,8 +50,7 @@ def stream_replay_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Post all four request streams in call order; each member's balance and contacts at the end."""
     kinds = ("member_requests", "charge_requests", "payment_requests", "contact_updates")
     state = _post(spark, folder, "stream_replay_requests", kinds)
-    final = state.as_of(2 ** 62)
-    return final.member.select("member_no", "curr_balance", *posting.CONTACT_COLUMNS)
+    return state.as_of().member.select("member_no", "curr_balance", *posting.CONTACT_COLUMNS)
 
 
 def stream_category_totals(spark: SparkSession, folder: str) -> DataFrame:

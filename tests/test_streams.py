@@ -40,13 +40,19 @@ def stage_files(paths: list[str], src_dir: str, dst_dir: str) -> None:
         os.link(p, os.path.join(dst_dir, os.path.basename(p)))
 
 
+def forget_commit(scratch: str, batch: int) -> None:
+    """Leave micro-batch ``batch`` as if the job had stopped just before committing it."""
+    for name in (f"{batch}", f".{batch}.crc"):
+        os.remove(f"{scratch}/checkpoint/commits/{name}")
+
+
 def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def _run_payments(spark, base, src, scratch):
+def _run_payments(spark, base, src, scratch, fold_every=stream_posting.FOLD_EVERY):
     q = stream_posting.start_posting(spark, base, {"payment_requests": src}, f"{scratch}/state",
-                                     f"{scratch}/checkpoint", max_files_per_trigger=1)
+                                     f"{scratch}/checkpoint", max_files_per_trigger=1, fold_every=fold_every)
     q.awaitTermination()
 
 
@@ -62,14 +68,36 @@ def test_payment_stream_survives_restart_and_replay(spark, odd, scratch):
     want = posting.post_requests(base, payment_requests=read_requests(spark, odd, "payment_requests"))
     assert _rows(state.final_outcomes("payment_requests")) == _rows(want.payment_outcomes)
     # Forget that the last micro-batch was committed: it runs again with the same result.
-    commits = sorted(os.listdir(f"{scratch}/checkpoint/commits"), key=lambda n: (len(n), n))
-    os.remove(f"{scratch}/checkpoint/commits/{commits[-1]}")
+    forget_commit(scratch, 3)
     _run_payments(spark, base, src, scratch)
     assert _rows(state.final_outcomes("payment_requests")) == _rows(want.payment_outcomes)
-    members = state.as_of(2 ** 62).member.select("member_no", "curr_balance")
+    members = state.as_of().member.select("member_no", "curr_balance")
     assert _rows(members) == _rows(want.ledger.member.select("member_no", "curr_balance"))
 
 
+def test_folded_micro_batches_leave_the_same_ledger(spark, odd, scratch):
+    base = read_ledger(spark, odd)
+    parts = split_table(odd, "payment_requests", f"{scratch}/parts", 5, sort_by="seq")
+    src = f"{scratch}/incoming"
+    stage_files(parts[:3], f"{scratch}/parts", src)
+    _run_payments(spark, base, src, scratch, fold_every=2)
+    # Forget that the third micro-batch was committed: the first of its span, it folds and posts again.
+    forget_commit(scratch, 2)
+    stage_files(parts[3:], f"{scratch}/parts", src)
+    _run_payments(spark, base, src, scratch, fold_every=2)
+    state = stream_posting.StreamLedger(base, f"{scratch}/state", fold_every=2)
+    want = posting.post_requests(base, payment_requests=read_requests(spark, odd, "payment_requests"))
+    assert _rows(state.final_outcomes("payment_requests")) == _rows(want.payment_outcomes)
+    for ledger in (state.as_of(), state.as_of(10)):
+        for table in ("member", "charge", "payment"):
+            got, expected = (sorted(map(repr, getattr(x, table).select(*getattr(base, table).columns).collect()))
+                             for x in (ledger, want.ledger))
+            assert got == expected, table
+    # What the fifth left is read from the folds before its span and from the span itself.
+    folders = {os.path.dirname(f).split("/state/")[1] for f in state.as_of(10).payment.inputFiles() if "/state/" in f}
+    assert folders == {"folded/new_payments/until=4", "folded/new_payments/until=8", "new_payments/span=8/epoch=8"}
+
+
 def test_charge_stream_equals_batch_posting(spark, sf_small):
     got = streams.stream_post_charges(spark, sf_small)
     ledger = read_ledger(spark, sf_small)
@@ -101,7 +129,8 @@ def test_request_streams_follow_call_order(spark, sf_small, scratch):
     assert _rows(got) == _rows(want)
 
 
-def test_drained_requests_stay_applied_after_a_restart(spark, odd, scratch):
+@pytest.mark.parametrize("fold_every", [1, 50])
+def test_drained_requests_stay_applied_after_a_restart(spark, odd, scratch, fold_every):
     base = read_ledger(spark, odd)
     kinds = ("member_requests", "charge_requests", "payment_requests", "contact_updates")
     sources = {k: f"{scratch}/incoming/{k}" for k in kinds}
@@ -109,20 +138,21 @@ def test_drained_requests_stay_applied_after_a_restart(spark, odd, scratch):
     requests = {k: pq.read_table(f"{odd}/{k}.parquet").sort_by("seq") for k in kinds}
     seqs = sorted({s for t in requests.values() for s in t["seq"].to_pylist()})
     middle = seqs[len(seqs) // 2]
-    state = stream_posting.StreamLedger(base, f"{scratch}/state")
+    state = stream_posting.StreamLedger(base, f"{scratch}/state", fold_every)
     applied = []
     for half, (low, high) in enumerate(((seqs[0], middle), (middle, seqs[-1] + 1))):
         for kind, table in requests.items():
             os.makedirs(sources[kind], exist_ok=True)
             rows = table.filter((pc.field("seq") >= low) & (pc.field("seq") < high))
             pq.write_table(rows, f"{sources[kind]}/half-{half}.parquet")
-        stream_posting.start_posting(spark, base, sources, f"{scratch}/state", f"{scratch}/checkpoint").awaitTermination()
+        stream_posting.start_posting(spark, base, sources, f"{scratch}/state", f"{scratch}/checkpoint",
+                                     fold_every=fold_every).awaitTermination()
         applied.append({r["seq"] for k in kinds for r in state.outcomes(k).select("seq").collect()})
-        stream_posting.drain(spark, base, sources, f"{scratch}/state")
+        stream_posting.drain(spark, base, sources, f"{scratch}/state", fold_every)
         applied.append({r["seq"] for k in kinds for r in state.outcomes(k).select("seq").collect()})
     assert applied[0] <= applied[1] <= applied[2] <= applied[3] == set(seqs)
     assert applied[1] == {s for s in seqs if s < middle}
     want = posting.post_requests(base, **{k: read_requests(spark, odd, k) for k in kinds}).ledger.member
     fields = ["member_no", "curr_balance", *posting.CONTACT_COLUMNS]
-    got = state.as_of(2 ** 62).member
+    got = state.as_of().member
     assert sorted(map(repr, got.select(*fields).collect())) == sorted(map(repr, want.select(*fields).collect()))
