@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardledger.functions import money
+from cardledger.sources.tables import Ledger
+
 
 def charge_totals(charge: DataFrame) -> DataFrame:
     """``member_no, charge_count, charge_sum, last_charge_dt`` per non-NULL member."""
@@ -36,6 +39,14 @@ def statement_counts(statement: DataFrame) -> DataFrame:
             .groupBy("member_no").agg(F.count(F.lit(1)).alias("statement_count")))
 
 
+def add_opening_balances(per_member: DataFrame, ledger: Ledger) -> DataFrame:
+    """``per_member`` plus ``opening_balance``: what archived activity left on each balance, else 0."""
+    if ledger.opening is None:
+        return per_member.withColumn("opening_balance", money.zero())
+    return (per_member.join(ledger.opening.select("member_no", "opening_balance"), "member_no", "left")
+            .withColumn("opening_balance", F.coalesce("opening_balance", money.zero())))
+
+
 def member_totals(member: DataFrame, charge: DataFrame, payment: DataFrame,
                   member_cols: tuple[str, ...] = ()) -> DataFrame:
     """Every member with its charge and payment aggregates (NULL when none).

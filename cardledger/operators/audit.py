@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cardledger.functions import money
 from cardledger.functions.joins import checked_broadcast
-from cardledger.operators.activity import charge_totals, payment_totals
+from cardledger.operators.activity import add_opening_balances, charge_totals, payment_totals
 from cardledger.sources.tables import Ledger
 
 
@@ -42,7 +42,10 @@ def count_without_parent(child: DataFrame, parent: DataFrame, key: str) -> DataF
 
 
 def balance_mismatch(ledger: Ledger) -> DataFrame:
-    """Members whose non-NULL balance differs from lifetime charges minus payments."""
+    """Members whose non-NULL balance differs from lifetime charges minus payments.
+
+    Archived charges and payments count by the opening balance that they left.
+    """
     zero = F.lit(0).cast(money.SUM_TYPE)
     per_member = (ledger.member.where(F.col("curr_balance").isNotNull())
                   .select("member_no", "curr_balance")
@@ -51,8 +54,9 @@ def balance_mismatch(ledger: Ledger) -> DataFrame:
                   .select("member_no", "curr_balance",
                           F.coalesce("charge_sum", zero).alias("total_charges"),
                           F.coalesce("payment_sum", zero).alias("total_payments")))
-    return per_member.where(
-        F.col("curr_balance") != F.col("total_charges") - F.col("total_payments"))
+    return (add_opening_balances(per_member, ledger)
+            .where(F.col("curr_balance") != F.col("opening_balance") + F.col("total_charges") - F.col("total_payments"))
+            .drop("opening_balance"))
 
 
 def orphan_charges(ledger: Ledger) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cardledger.functions import money
 from cardledger.functions.joins import checked_broadcast
-from cardledger.operators.activity import member_totals
+from cardledger.operators.activity import add_opening_balances, member_totals
 from cardledger.schemas import MONEY
 from cardledger.sources.tables import Ledger
 
@@ -50,16 +50,17 @@ def split_by_member(rows: DataFrame, member: DataFrame) -> tuple[DataFrame, Data
 
 
 def repair_ledger(ledger: Ledger) -> Repair:
-    """Set aside all activity of unknown members and set every balance to charges minus payments.
+    """Set aside all activity of unknown members and set every balance to charges minus payments (archived ones included).
 
     Nothing else changes: a charge keeps its statement number even if that statement was set aside.
     """
     kept, quarantined = {}, {}
     for name in ACTIVITY:
         kept[name.removeprefix("card_")], quarantined[name] = split_by_member(ledger.table(name), ledger.member)
-    balances = (member_totals(ledger.member, ledger.charge, ledger.payment, ("curr_balance",))
+    totals = member_totals(ledger.member, ledger.charge, ledger.payment, ("curr_balance",))
+    balances = (add_opening_balances(totals, ledger)
                 .select("member_no", F.col("curr_balance").alias("old_balance"),
-                        (F.coalesce("charge_sum", money.zero()) - F.coalesce("payment_sum", money.zero()))
+                        (F.col("opening_balance") + F.coalesce("charge_sum", money.zero()) - F.coalesce("payment_sum", money.zero()))
                         .cast(MONEY).alias("new_balance")))
     corrected = balances.where(~F.col("old_balance").eqNullSafe(F.col("new_balance")))
     member = (ledger.member.join(corrected.select("member_no", "new_balance"), "member_no", "left")

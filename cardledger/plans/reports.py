@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardledger.operators import reports, screening
+from cardledger.operators import affinity, balances, reports, screening
 from cardledger.plans.views import DEFAULT_AS_OF
 from cardledger.sources.tables import read_ledger
 
@@ -127,3 +127,13 @@ def aged_receivables(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_O
 def unusual_charges(spark: SparkSession, folder: str, days: int, least: int, factor: int) -> DataFrame:
     """Charges far above what their members spent in the days before, for review."""
     return screening.unusual_charges(read_ledger(spark, folder), days, least, factor)
+
+
+def average_daily_balance(spark: SparkSession, folder: str, last_month: str) -> DataFrame:
+    """Each member's mean, highest and closing daily balance per month, the base for interest."""
+    return balances.average_daily_balance(read_ledger(spark, folder), last_month)
+
+
+def provider_affinity(spark: SparkSession, folder: str, min_shared: int) -> DataFrame:
+    """Pairs of providers that share more or fewer members than chance would give."""
+    return affinity.provider_affinity(read_ledger(spark, folder), min_shared)

@@ -84,6 +84,11 @@ CONTACT_UPDATES = _schema(
     ("country", TEXT), ("mail_code", TEXT), ("phone_no", TEXT),
 )
 
+# What archived activity left on a member's balance.
+OPENING_BALANCES = _schema(
+    ("member_no", ID), ("archived_charges", ID), ("archived_payments", ID), ("opening_balance", T.DecimalType(29, 4)),
+)
+
 # Source table names and their declared schemas.
 LEDGER_TABLES: dict[str, T.StructType] = {
     "card_region": REGION,

@@ -29,6 +29,7 @@ from cardledger.session import table_path, write_table
 
 FILE_LIST = "ledger_files"
 FILE_LIST_SCHEMA = "table_name string, position int, path string"
+OPENING_BALANCES = "opening_balances"
 
 
 def listed_files(spark: SparkSession, folder: str) -> dict[str, list[str]]:
@@ -64,7 +65,8 @@ class Ledger:
     Operators never mutate a ledger; posting returns a new ``Ledger`` whose
     changed tables are new DataFrames. ``dim`` returns a dimension hinted for
     broadcast once its size has been checked. ``files`` names the files of the
-    tables that were read as they are; derived tables have none.
+    tables that were read as they are; derived tables have none. ``opening``
+    holds what archived charges and payments left on members' balances.
     """
 
     region: DataFrame
@@ -75,6 +77,7 @@ class Ledger:
     charge: DataFrame
     statement: DataFrame
     payment: DataFrame
+    opening: DataFrame | None = None
     files: dict[str, list[str]] = field(default_factory=dict, compare=False, repr=False)
     _small: dict = field(default_factory=dict, compare=False, repr=False)
 
@@ -120,7 +123,8 @@ class Ledger:
         refuse_own_files(self, folder)
         for name in schemas.LEDGER_TABLES:
             write_table(self.table(name), table_path(folder, name))
-        return write_file_list(self.spark, folder, {n: [table_path(folder, n)] for n in schemas.LEDGER_TABLES})
+        return write_file_list(self.spark, folder, {n: [table_path(folder, n)] for n in schemas.LEDGER_TABLES}
+                               | archive_files(self))
 
 
 def read_ledger(spark: SparkSession, folder: str) -> Ledger:
@@ -128,7 +132,14 @@ def read_ledger(spark: SparkSession, folder: str) -> Ledger:
     files = {name: [table_path(folder, name)] for name in schemas.LEDGER_TABLES} | listed_files(spark, folder)
     tables = {name.removeprefix("card_"): spark.read.schema(schema).parquet(*files[name])
               for name, schema in schemas.LEDGER_TABLES.items()}
-    return Ledger(**tables, files=files)
+    opening = files.get(OPENING_BALANCES)
+    return Ledger(**tables, files=files,
+                  opening=spark.read.schema(schemas.OPENING_BALANCES).parquet(*opening) if opening else None)
+
+
+def archive_files(ledger: Ledger) -> dict[str, list[str]]:
+    """The files of a ledger's archive, which every ledger made from it keeps listing."""
+    return {name: paths for name, paths in ledger.files.items() if name not in schemas.LEDGER_TABLES}
 
 
 def _place(path: str) -> str:
@@ -144,8 +155,8 @@ def refuse_own_files(ledger: Ledger, out_folder: str) -> None:
 
 
 def files_of(ledger: Ledger, folder: str, *names: str) -> dict[str, list[str]]:
-    """The files of the named tables; a table that was only derived is first written to ``folder``."""
-    files = {}
+    """The files of the named tables and of the archive; a table that was only derived is first written to ``folder``."""
+    files = archive_files(ledger)
     for name in names:
         if name not in ledger.files:
             write_table(ledger.table(name), table_path(folder, f"carried_{name}"))

@@ -11,7 +11,7 @@ import pytest
 from cardledger import schemas
 from cardledger.operators import reports as report_operators
 from cardledger.operators import screening
-from cardledger.plans import audit, result_sql, reports
+from cardledger.plans import audit, documents, result_sql, reports
 from tests.compare import assert_same_rows
 from tests.edge_ledger import edge_ledger
 
@@ -45,6 +45,9 @@ JOBS = {
     "statement_reconciliation": reports.statement_reconciliation,
     "aged_receivables": reports.aged_receivables,
     "unusual_charges": partial(reports.unusual_charges, days=90, least=10, factor=10),
+    "average_daily_balance": partial(reports.average_daily_balance, last_month="2024-12"),
+    "provider_affinity": partial(reports.provider_affinity, min_shared=10),
+    "statement_documents": partial(documents.statement_documents, run_date="2024-10-31"),
 }
 
 
