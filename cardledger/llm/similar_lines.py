@@ -6,10 +6,13 @@ up its own substrings of the right length at the few places where a segment coul
 verified by banded edit distance.
 
 Short lines may differ less than long ones, or nearly all of them would be alike: one edit for each ten characters.
+Still shorter lines may differ in one character that is neither a letter nor a digit, such as a full stop. They meet under
+a key of their letters and digits.
 """
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 from operator import add
 
@@ -26,6 +29,7 @@ from cardledger.session import Stages, table_path
 
 MOST_EDITS = 2
 LETTERS_PER_EDIT = 10
+WHITE_SPACE = " \t\x0b\f\r"
 _BUCKETS = 16
 _KEYS = "id bigint, letters bigint, keys array<bigint>"
 
@@ -35,6 +39,18 @@ def allowed_edits(length: int, most: int) -> int:
     return min(most, length // LETTERS_PER_EDIT)
 
 
+def letters_and_digits(line: str) -> str:
+    return re.sub(r"[\W_]+", "", line)
+
+
+def similar(a: str, b: str, most: int) -> bool:
+    """Whether two lines differ by no more than the shorter one allows."""
+    edits = allowed_edits(min(len(a), len(b)), most)
+    if not edits and most:
+        return letters_and_digits(a) == letters_and_digits(b) != "" and banded_edit_distance(a, b, 1) is not None
+    return banded_edit_distance(a, b, edits) is not None
+
+
 def segments(length: int, edits: int) -> list[tuple[int, int]]:
     """Start and length of each of the ``edits + 1`` segments of a line; the last ones are longer by one at most."""
     count = edits + 1
@@ -75,6 +91,8 @@ def _line_keys(most: int, probing: bool):
             plans[n] = probes(n, most) if probing else [(n, k, *s) for k, s in enumerate(segments(n, edits)) if edits]
         hashed = [_signed(xxhash.xxh3_64_intdigest(line[a:a + size], other * (most + 1) + k))
                   for other, k, a, size in plans[n]]
+        if n < LETTERS_PER_EDIT + probing and (own := letters_and_digits(line)):
+            hashed.append(_signed(xxhash.xxh3_64_intdigest(own, most)))
         counts = np.bincount(np.frombuffer(line.encode("utf-32-le"), dtype="<u4") % _BUCKETS, minlength=_BUCKETS) % 16
         return _signed(sum(c << 4 * k for k, c in enumerate(counts.tolist()))), hashed
 
@@ -101,24 +119,22 @@ def _letter_difference(a: Column, b: Column) -> Column:
 def _within(most: int):
     @F.arrow_udf("boolean")
     def within(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array([banded_edit_distance(a, b, allowed_edits(min(len(a), len(b)), most)) is not None
-                         for a, b in zip(left.to_pylist(), right.to_pylist())], pa.bool_())
+        return pa.array([similar(a, b, most) for a, b in zip(left.to_pylist(), right.to_pylist())], pa.bool_())
 
     return within
 
 
 def similar_lines(docs: DataFrame, stage: Stages, most_edits: int = MOST_EDITS) -> DataFrame:
-    """``line_id, doc_id, copies, class_id, links`` for every different line of ``docs``.
+    """``doc_id, line_id, copies, class_id, links`` for every document and every different line in it.
 
-    ``doc_id`` is the smallest that has the line, ``copies`` how often it occurs, ``links`` how many other lines are
-    within ``most_edits`` (fewer for short lines, see ``allowed_edits``), and ``class_id`` the smallest ``line_id`` that
-    links of links lead to. White space around a line doesn't count; blank lines and null texts are left out. Lines of
-    less than ten characters are only ever equal to themselves.
+    ``copies`` is how often the line occurs in all documents, ``links`` how many other lines are within ``most_edits``
+    (fewer for short lines, see ``similar``), and ``class_id`` the smallest ``line_id`` that links of links lead to. White
+    space around a line doesn't count; blank lines and null texts have no rows.
     """
-    line = F.explode(F.split("text", "\n"))
-    lines = (docs.select("doc_id", line.alias("line")).select("doc_id", F.regexp_replace("line", r"^\s+|\s+$", "").alias("line")).where("line <> ''")
-             .groupBy("line").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"))
-             .select(F.xxhash64("line").alias("id"), "line", "doc_id", "copies"))
+    held = (docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
+            .select("doc_id", F.trim("line", F.lit(WHITE_SPACE)).alias("line")).where("line <> ''"))
+    lines = (held.groupBy("line").agg(F.count(F.lit(1)).alias("copies"))
+             .select(F.xxhash64("line").alias("id"), "line", "copies"))
     lines = stage(lines, "lines")
     indexed, sought = (lines.select("id", "line").mapInArrow(_line_keys(most_edits, probing), _KEYS)
                        .select(F.col("id").alias(k), F.col("letters").alias(f"{k}_letters"),
@@ -135,12 +151,14 @@ def similar_lines(docs: DataFrame, stage: Stages, most_edits: int = MOST_EDITS)
                   "links")
     classes = connected_components(links, stage)
     counts = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("links"))
-    linked = classes.join(counts, "node")
-    return (lines.select("id", "doc_id", "copies").join(linked, F.col("id") == F.col("node"), "left")
-            .select(F.col("id").alias("line_id"), "doc_id", "copies", F.coalesce("component", "id").alias("class_id"),
-                    F.coalesce("links", F.lit(0)).alias("links")))
+    linked = classes.join(counts, "node").select(F.col("node").alias("id"), "component", "links")
+    # Most lines occur once and have no link; only the others are looked up.
+    known = stage(lines.select("id", "copies").join(linked, "id", "left").where("copies > 1 OR links > 0"), "known")
+    return (held.select("doc_id", F.xxhash64("line").alias("id")).distinct().join(checked_broadcast(known), "id", "left")
+            .select("doc_id", F.col("id").alias("line_id"), F.coalesce("copies", F.lit(1)).alias("copies"),
+                    F.coalesce("component", "id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links")))
 
 
 def line_classes(spark: SparkSession, folder: str) -> DataFrame:
-    """The different lines of all documents, with the class of lines that nearly equal each."""
+    """The different lines of each document, with the class of lines that nearly equal each."""
     return similar_lines(spark.read.parquet(table_path(folder, "documents")), Stages(spark, "similar-lines"))

@@ -158,6 +158,16 @@ def test_similar_lines_equal_brute_force(spark):
     assert similar_lines.similar_lines(docs.limit(0), Stages(spark, "test")).count() == 0
 
 
+def test_every_document_has_its_lines_and_short_lines_are_joined(spark):
+    docs = table(spark, [(1, "Menu.\nHome page\n Menu."), (2, "Menu\nHome, page\f"), (3, "\tMenu.\r\nMend."), (4, "--\n---\n\n"),
+                         (5, None)])
+    found = similar_lines.similar_lines(docs, Stages(spark, "test")).collect()
+    assert sorted((r.doc_id, r.copies, r.links) for r in found) == [
+        (1, 1, 1), (1, 3, 1), (2, 1, 1), (2, 1, 1), (3, 1, 0), (3, 3, 1), (4, 1, 0), (4, 1, 0)]
+    classes = [{r.class_id for r in found if r.doc_id == k} for k in (1, 2, 3)]
+    assert classes[0] == classes[1] and len(classes[0]) == 2 and len(classes[0] & classes[2]) == 1
+
+
 def test_tiling_finds_reordered_and_split_passages(spark):
     item = prose(3, 40)
     benchmark = spark.createDataFrame([(1, " ".join(item)), (2, None), (3, "too short"), (None, " ".join(item))],
