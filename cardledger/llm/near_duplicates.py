@@ -6,9 +6,8 @@ agree in a slot only if they share shingles in the same order, which follows the
 plain MinHash does. Documents that agree in any slot are candidates; a word-level alignment decides. Candidates that
 other links already connect are not aligned, so a large group of near copies costs little more than its size.
 
-Many unlike documents can agree in a slot because they hold the same passage, such as a license. They are told apart by
-what else they hold: one of them is taken as an example, and the others get further keys from the shingles that the
-example lacks. Only those that agree again are compared.
+Many unlike documents can agree in a slot because they hold the same passage, such as a license. All of them are still
+compared, in blocks of bounded size, but only pairs with enough words in common are aligned.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType
+from pyspark.sql.types import BinaryType, BooleanType
 
 from cardledger.functions.joins import checked_broadcast
 from cardledger.llm.components import connected_components
@@ -32,9 +31,6 @@ SHINGLE_WORDS = 5
 SLOTS = 24
 SIMILARITY = 0.8
 BLOCK = 512
-FURTHER_SLOTS = 24  # for what a text holds besides a common passage
-MOST_SPLITS = 4
-FEW = 64            # pairs per member that are simply compared
 _MULTIPLIERS = mixed(np.arange(1, SLOTS + 1, dtype=np.uint64)) | np.uint64(1)
 _SHIFTS = np.arange(SLOTS) / SLOTS
 
@@ -99,22 +95,6 @@ def _similar(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(out, pa.bool_())
 
 
-@F.arrow_udf(ArrayType(LongType()))
-def _further_keys(texts: pa.Array, examples: pa.Array) -> pa.Array:
-    """One key per further slot from the shingles of each text that its example lacks; from all if it lacks none."""
-    seeds = mixed(np.arange(101, 101 + FURTHER_SLOTS, dtype=np.uint64)) | np.uint64(1)
-    last, known, out = None, None, []
-    for text, example in zip(texts, examples):
-        if last is None or example != last:
-            last, known = example, shingle_hashes(np.frombuffer(example.as_buffer(), dtype=np.uint32).astype(np.uint64), SHINGLE_WORDS)
-        own = shingle_hashes(np.frombuffer(text.as_buffer(), dtype=np.uint32).astype(np.uint64), SHINGLE_WORDS)
-        rest = own[~np.isin(own, known)]
-        least = ((rest if len(rest) else own)[None, :] * seeds[:, None]).min(axis=1)
-        length = np.floor(np.log2(len(own)) + np.arange(FURTHER_SLOTS) / FURTHER_SLOTS).astype(np.uint64)
-        out.append(mixed(mixed(least) + length * seeds).view(np.int64))
-    return pa.array(out, pa.list_(pa.int64()))
-
-
 def _kinds(codes: np.ndarray, size: int) -> np.ndarray:
     """How often each of ``size`` kinds of codes occurs, up to 255 times."""
     return np.minimum(np.bincount(codes % np.uint64(size), minlength=size), 255).astype(np.uint8)
@@ -166,59 +146,32 @@ def _pairs_across(members: DataFrame, sizes: DataFrame, codes: DataFrame, block:
             .groupBy("key", "i", "j").applyInArrow(_possible_pairs, "a bigint, b bigint").distinct())
 
 
-def bucket_components(buckets: DataFrame, codes: DataFrame, stage: Stages, block: int = BLOCK,
-                      few: int = FEW) -> DataFrame:
+def bucket_components(buckets: DataFrame, codes: DataFrame, stage: Stages, block: int = BLOCK) -> DataFrame:
     """``node, component``: what the links between similar members of the same bucket (``key, id, reach``) connect.
 
-    Each round compares the members of a bucket with the one of the largest ``reach``, which is then done with, and
-    drops the buckets whose other members are all connected. The other buckets are then split: each member gets further
-    keys from what it has and the compared one lacks. One of its buckets is enough for that, since all texts with the same
-    passage leave out the same. What is left is compared in full once it is ``few`` pairs a member, or after
-    ``MOST_SPLITS`` splits.
+    The members of a bucket are first compared with the one of the largest ``reach``, which is then done with. Most
+    buckets end there, with all members connected. In the others, every two members that are still in different parts
+    are compared, however many there are.
     """
     left, right = (codes.select(F.col("id").alias(k), F.col("codes").alias(f"{k}_codes")) for k in "ab")
 
-    def linked(pairs: DataFrame, groups: DataFrame | None) -> DataFrame:
-        links = (stage(pairs, "candidates").join(left, "a").join(right, "b").where(_similar("a_codes", "b_codes"))
-                 .select("a", "b"))
-        if groups is not None:
-            links = links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
-        return connected_components(links, stage)
-
-    def split(parts: DataFrame) -> DataFrame:
-        """The members of each bucket in new buckets, all of which have two members or more."""
-        roots = groups.select(F.col("node").alias("middle"), F.col("component").alias("root"))
-        unlike = F.col("part") != F.coalesce("root", "middle")
-        met = (parts.join(roots, "middle", "left").groupBy(F.col("id").alias("a"), "reach")
-               .agg(F.max_by("middle", F.struct(unlike, "middle")).alias("b"))
-               .join(left, "a").join(right, "b").sortWithinPartitions("b"))
-        keys = stage(met.withColumn("keys", _further_keys("a_codes", "b_codes"))
-                     .select(F.explode("keys").alias("key"), F.col("a").alias("id"), "reach").distinct(), "further-keys")
-        return keys.join(keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "key").drop("n")
-
-    groups, splits = None, 0
-    buckets = buckets.withColumn("part", F.col("id"))
-    while True:
-        middles = buckets.groupBy("key").agg(F.max_by(F.struct("id", "part"), F.struct("reach", "id")).alias("m"))
-        others = buckets.join(middles.select("key", F.col("m.id").alias("middle"), F.col("m.part").alias("middle_part")),
-                              "key").where("id <> middle")
-        pairs = (others.where("part <> middle_part")
-                 .select(F.greatest("id", "middle").alias("a"), F.least("id", "middle").alias("b")).distinct())
-        groups = linked(pairs, groups)
-        parts = stage(others.join(groups, F.col("id") == F.col("node"), "left")
-                      .select("key", "id", "reach", "middle", F.coalesce("component", "id").alias("part")), "parts")
-        sizes = stage(parts.groupBy("key", "part").agg(F.count(F.lit(1)).alias("n"))
-                      .groupBy("key").agg(F.sum("n").alias("members"), F.sum(F.col("n") * F.col("n")).alias("within"))
-                      .selectExpr("key", "members", "(members * members - within) div 2 AS across").where("across > 0"),
-                      "sizes")
-        members, pairs_left = sizes.agg(F.sum("members"), F.sum("across")).first()
-        if not members:
-            return groups
-        if pairs_left <= few * members or splits == MOST_SPLITS:
-            return linked(_pairs_across(parts, sizes.select("key", "members"), codes, block), groups)
-        left_over = parts.join(sizes, "key", "left_semi")
-        buckets = split(left_over).join(left_over.select("id", "part").distinct(), "id")
-        splits += 1
+    def links(pairs: DataFrame) -> DataFrame:
+        return (stage(pairs, "candidates").join(left, "a").join(right, "b").where(_similar("a_codes", "b_codes"))
+                .select("a", "b"))
+
+    middles = buckets.groupBy("key").agg(F.max_by("id", F.struct("reach", "id")).alias("middle"))
+    others = buckets.select("key", "id").join(middles, "key").where("id <> middle")
+    groups = connected_components(
+        links(others.select(F.greatest("id", "middle").alias("a"), F.least("id", "middle").alias("b")).distinct()), stage)
+    parts = stage(others.join(groups, F.col("id") == F.col("node"), "left")
+                  .select("key", "id", F.coalesce("component", "id").alias("part")), "parts")
+    sizes = stage(parts.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.min("part").alias("p"), F.max("part").alias("q"))
+                  .where("p < q").select("key", "members"), "sizes")
+    if sizes.isEmpty():
+        return groups
+    across = links(_pairs_across(parts, sizes, codes, block))
+    return connected_components(
+        across.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))), stage)
 
 
 def near_duplicate_groups(docs: DataFrame, stage: Stages) -> DataFrame:

@@ -95,6 +95,18 @@ def test_all_members_of_a_bucket_are_compared(spark):
     assert groups == {i: min(ids[:12]) for i in ids[:12]}
 
 
+def test_a_large_bucket_is_compared_like_a_small_one(spark):
+    """Every fifth word of the last text differs from the first one's, so that no longer passage is left in common."""
+    pick = random.Random(8)
+    texts = [[pick.randrange(1 << 32) for _ in range(100)] for _ in range(200)]
+    texts.append([w if k % 5 else w ^ 1 for k, w in enumerate(texts[0])])
+    codes = spark.createDataFrame([(i, np.array(x, dtype=np.uint32).tobytes()) for i, x in enumerate(texts)], "id bigint, codes binary")
+    for members in ([0, 7, 200], range(201)):
+        buckets = spark.createDataFrame([(5, i, 1 + (i == 7)) for i in members], "key bigint, id bigint, reach bigint")
+        found = near_duplicates.bucket_components(buckets, codes, Stages(spark, "test")).collect()
+        assert {r.node: r.component for r in found} == {0: 0, 200: 0}
+
+
 def test_near_copies_are_found_among_many_texts_with_the_same_passage(spark):
     """600 unlike texts hold the same long passage; 80 of them have a near copy that differs outside of it."""
     pick, passage = random.Random(21), prose(50, 160)
