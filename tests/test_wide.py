@@ -131,3 +131,12 @@ def test_refresh_with_no_touched_member_keeps_snapshot(spark, sf_small, scratch)
     after = _fingerprint_spark(jobs.refresh_members(ledger, nobody, root))
     assert after == first
     assert snapshots.latest(spark, root).version == 1
+
+
+def test_rows_in_order_are_written_as_they_come(spark, scratch):
+    from cardledger.sources import snapshots
+    before = spark.conf.get(snapshots.OPEN_FILES)
+    rows = spark.createDataFrame([(k, k % 2) for k in (5, 3, 8, 1, 2)], "k int, _bucket int").coalesce(1)
+    paths = snapshots.write_buckets(rows, scratch, "k", 2, in_order=True)
+    assert {b: [r.k for r in spark.read.parquet(p).collect()] for b, p in paths.items()} == {0: [8, 2], 1: [5, 3, 1]}
+    assert spark.conf.get(snapshots.OPEN_FILES) == before
