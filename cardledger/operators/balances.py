@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,16 +11,21 @@ from pyspark.sql import functions as F
 from cardledger.functions import calendar, money
 from cardledger.sources.tables import Ledger
 
+# Several steps hold or sort a task's rows at the same time, so a task gets few of them.
+ROWS_PER_TASK = 250_000
 _SUM = "decimal(38,4)"
 
 
-def average_daily_balance(ledger: Ledger, last_month: str) -> DataFrame:
+def average_daily_balance(ledger: Ledger, last_month: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Mean, highest and closing daily balance per member and month, from the first dated activity to ``last_month``.
 
     A balance is charges minus payments up to the end of a day. Days are never listed one by one: an amount counts in a
     month's sum once for each day from its own to the month's end, and months without activity repeat the last closing
-    balance. A member has at most one row per day once its activity is summed, however busy it is.
+    balance. A member has at most one row per day once its activity is summed, however busy it is. There is a task for
+    every ``rows_per_task`` charges and payments, so that a larger ledger takes more tasks, not more memory in each.
     """
+    tasks = max(ledger.spark.sparkContext.defaultParallelism,
+                math.ceil((ledger.charge.count() + ledger.payment.count()) / rows_per_task))
     _, end = calendar.month_range(date.fromisoformat(f"{last_month}-01"))
     last = end.year * 12 + end.month - 2
 
@@ -32,7 +38,9 @@ def average_daily_balance(ledger: Ledger, last_month: str) -> DataFrame:
     so_far = Window.partitionBy("member_no", "month").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     active = (daily(ledger.charge, "charge_dt", F.col("charge_amt"))
               .unionByName(daily(ledger.payment, "payment_dt", -F.col("payment_amt")))
+              .repartition(tasks, "member_no", "day")
               .groupBy("member_no", "day").agg(F.sum("amt").cast(money.SUM_TYPE).alias("amt"))
+              .repartition(tasks, "member_no")
               .join(ledger.member.select("member_no"), "member_no", "left_semi")
               .withColumn("month", month).withColumn("moved", F.sum("amt").over(so_far))
               .groupBy("member_no", "month")

@@ -147,3 +147,12 @@ def test_unusual_charges_follow_the_history_of_each_moment(spark):
     found = screening.unusual_charges(ledger, days=5, least=3, factor=8).collect()
     assert sorted((r.charge_no, r.history_count, float(r.history_avg)) for r in found) == expected
     assert {1010} < {no for no, *_ in expected}
+
+
+def test_daily_balances_take_more_tasks_for_more_rows(spark):
+    from cardledger.operators import balances
+    ledger = edge_ledger(spark)
+    cores = spark.sparkContext.defaultParallelism
+    few, many = (balances.average_daily_balance(ledger, "2025-01", n) for n in (balances.ROWS_PER_TASK, 1 / cores))
+    tasks = cores * (ledger.charge.count() + ledger.payment.count())
+    assert f", {tasks})" in many._jdf.queryExecution().toString() and sorted(few.collect()) == sorted(many.collect())
