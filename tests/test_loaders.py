@@ -74,7 +74,7 @@ def test_dump_of_the_status_list(spark, scratch):
         f.write("INSERT INTO `status` VALUES ('','OPEN'),('X1','ON HOLD');\n")
     rows = read_sql_dump(spark, path, {"status": schemas.STATUS})["status"].collect()
     assert sorted(map(tuple, rows)) == [("", "OPEN"), ("X1", "ON HOLD")]
-    named = row_text(spark.createDataFrame(rows, schemas.STATUS)).collect()
+    named = row_text(spark.createDataFrame(sorted(rows), schemas.STATUS)).collect()
     assert [tuple(r) for r in named] == [(None, "|OPEN"), (None, "X1|ON HOLD")]
 
 
