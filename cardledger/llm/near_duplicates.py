@@ -35,16 +35,22 @@ _MULTIPLIERS = mixed(np.arange(1, SLOTS + 1, dtype=np.uint64)) | np.uint64(1)
 _SHIFTS = np.arange(SLOTS) / SLOTS
 
 
-def order_min_hashes(shingles: np.ndarray) -> np.ndarray:
-    """One key per slot from the hashes of a text's shingles, in text order."""
-    order = np.argsort(shingles, kind="stable")
-    in_order = shingles[order]
+def _numbered(hashes: np.ndarray) -> np.ndarray:
+    """``hashes`` with further occurrences of the same value told apart; a first one looks the same in every text."""
+    order = np.argsort(hashes, kind="stable")
+    in_order = hashes[order]
     starts = np.flatnonzero(np.concatenate(([True], in_order[1:] != in_order[:-1])))
-    if len(starts) < len(shingles):  # number the further occurrences; a first one looks the same in every text
-        occurrence = np.arange(len(shingles)) - np.repeat(starts, np.diff(np.append(starts, len(shingles))))
+    if len(starts) < len(hashes):
+        occurrence = np.arange(len(hashes)) - np.repeat(starts, np.diff(np.append(starts, len(hashes))))
         further = occurrence > 0
-        shingles = shingles.copy()
-        shingles[order[further]] = mixed(in_order[further] + occurrence[further].astype(np.uint64))
+        hashes = hashes.copy()
+        hashes[order[further]] = mixed(in_order[further] + occurrence[further].astype(np.uint64))
+    return hashes
+
+
+def order_min_hashes(shingles: np.ndarray) -> np.ndarray:
+    """One key per slot from the hashes of a text's shingles, in text order."""
+    shingles = _numbered(shingles)
     ranks = shingles[None, :] * _MULTIPLIERS[:, None]
     slots = np.arange(SLOTS)
     one = ranks.argmin(axis=1)
@@ -81,18 +87,24 @@ def _word_codes(texts: pa.Array) -> pa.Array:
     return pa.array([hashes.of(words(x)).astype(np.uint32).tobytes() for x in texts.to_pylist()], pa.binary())
 
 
+def _alike(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether the edit distance in words leaves at least the wanted share of the longer text."""
+    a, b = a.tolist(), b.tolist()
+    longer = max(len(a), len(b))
+    limit = int((1 - SIMILARITY) * longer + 1e-9)
+    # Each word of the longer text that the other lacks takes an edit, which settles most unlike pairs at once.
+    return (longer - min(len(a), len(b)) <= limit and longer - (Counter(a) & Counter(b)).total() <= limit
+            and banded_edit_distance(a, b, limit) is not None)
+
+
+def _texts(codes: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    """The word codes of each text, without copying them."""
+    return [np.frombuffer(x.as_buffer(), dtype=np.uint32) for x in codes]
+
+
 @F.arrow_udf(BooleanType())
 def _similar(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Whether the edit distance in words leaves at least the wanted share of the longer text."""
-    out = []
-    for a, b in zip(left, right):
-        a, b = (np.frombuffer(x.as_buffer(), dtype=np.uint32).tolist() for x in (a, b))
-        longer = max(len(a), len(b))
-        limit = int((1 - SIMILARITY) * longer + 1e-9)
-        # Each word of the longer text that the other lacks takes an edit, which settles most unlike pairs at once.
-        close = longer - min(len(a), len(b)) <= limit and longer - (Counter(a) & Counter(b)).total() <= limit
-        out.append(close and banded_edit_distance(a, b, limit) is not None)
-    return pa.array(out, pa.bool_())
+    return pa.array(map(_alike, _texts(left), _texts(right)), pa.bool_())
 
 
 def _kinds(codes: np.ndarray, size: int) -> np.ndarray:
@@ -106,18 +118,23 @@ def _in_common(one: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.where((common == 255).any(axis=1), np.inf, common.sum(axis=1, dtype=np.int64))
 
 
-def _possible_pairs(members: pa.Table) -> pa.Table:
-    """``a, b``: members of one or two blocks in different parts whose words and word pairs let them be similar.
+def _links_between_parts(members: pa.Table) -> pa.Table:
+    """``a, b``: similar members of one or two blocks, enough of them to connect all parts that any similar pair connects.
 
-    An edit changes one word and two word pairs, so similar texts have most of both in common.
+    An edit changes one word and two word pairs, so similar texts have most of both in common. Of the members that have
+    enough, the closest are aligned first, and none that a link already connects. So a group of near copies takes a few
+    alignments for each of its members, not one for each pair. Two texts that meet in several buckets (``keys``) are
+    aligned in the first of them only.
     """
-    ids, parts, own = (members.column(x).to_numpy() for x in ("id", "part", "own"))
-    texts = [np.frombuffer(x, dtype=np.uint32).astype(np.uint64) for x in members.column("codes").to_pylist()]
+    ids, parts, own = (members.column(x).to_numpy().copy() for x in ("id", "part", "own"))
+    texts = _texts(members.column("codes"))
     lengths = np.array([len(x) for x in texts])
     single = np.stack([_kinds(x, 256) for x in texts])
-    double = np.stack([_kinds(mixed(x[:-1] * np.uint64(3) + x[1:]), 2048) for x in texts])
+    double = np.stack([_kinds(mixed(x[:-1].astype(np.uint64) * np.uint64(3) + x[1:]), 2048) for x in texts])
+    words_of = [mixed(_numbered(x.astype(np.uint64))).astype(np.uint16) for x in texts]
+    keys, key = [set(x) for x in members.column("keys").to_pylist()], members.column("key")[0].as_py()
     two_blocks = members.column("i")[0].as_py() != members.column("j")[0].as_py()
-    found_a, found_b = [ids[:0]], [ids[:0]]
+    links = []
     for k in range(len(ids) - 1):
         rest = np.arange(k + 1, len(ids))
         longer = np.maximum(lengths[k], lengths)
@@ -126,24 +143,31 @@ def _possible_pairs(members: pa.Table) -> pa.Table:
         if two_blocks:
             rest = rest[own[rest] != own[k]]
         rest = rest[_in_common(single[k], single[rest]) >= (longer - limit)[rest]]
-        rest = rest[_in_common(double[k], double[rest]) >= (longer - 1 - 2 * limit)[rest]]
-        found_a.append(np.maximum(ids[rest], ids[k]))
-        found_b.append(np.minimum(ids[rest], ids[k]))
-    return pa.table({"a": np.concatenate(found_a), "b": np.concatenate(found_b)})
-
-
-def _pairs_across(members: DataFrame, sizes: DataFrame, codes: DataFrame, block: int) -> DataFrame:
-    """``a, b``: the pairs of a bucket's members in different parts, without those that cannot be similar.
+        common = _in_common(double[k], double[rest])
+        enough = common >= (longer - 1 - 2 * limit)[rest]
+        held = np.zeros(1 << 16, dtype=bool)
+        held[words_of[k]] = True
+        for other in rest[enough][np.argsort(-common[enough], kind="stable")]:
+            if (parts[other] != parts[k] and np.count_nonzero(held[words_of[other]]) >= longer[other] - limit[other]
+                    and min(keys[k] & keys[other]) == key and _alike(texts[k], texts[other])):
+                links.append((ids[k], ids[other]))
+                parts[parts == parts[other]] = parts[k]
+    a, b = np.array(links, dtype=np.int64).reshape(-1, 2).T
+    return pa.table({"a": np.maximum(a, b), "b": np.minimum(a, b)})
+
+
+def _links_across(members: DataFrame, sizes: DataFrame, texts: DataFrame, block: int) -> DataFrame:
+    """``a, b``: links that connect those parts of a bucket that have similar members.
 
     A bucket is cut into blocks of about ``block`` members, and each two blocks meet under a key of their own, so that
     a task never holds more than two blocks of a large bucket.
     """
     dealt = (members.join(sizes, "key").withColumn("blocks", F.ceil(F.col("members") / block).cast("int"))
-             .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")).join(codes, "id")
+             .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")).join(texts, "id")
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
     return (dealt.select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "id",
-                         "part", "codes")
-            .groupBy("key", "i", "j").applyInArrow(_possible_pairs, "a bigint, b bigint").distinct())
+                         "part", "codes", "keys")
+            .groupBy("key", "i", "j").applyInArrow(_links_between_parts, "a bigint, b bigint").distinct())
 
 
 def bucket_components(buckets: DataFrame, codes: DataFrame, stage: Stages, block: int = BLOCK) -> DataFrame:
@@ -151,25 +175,23 @@ def bucket_components(buckets: DataFrame, codes: DataFrame, stage: Stages, block
 
     The members of a bucket are first compared with the one of the largest ``reach``, which is then done with. Most
     buckets end there, with all members connected. In the others, every two members that are still in different parts
-    are compared, however many there are.
+    are compared, however many there are; only the links found leave the tasks that compare them.
     """
     left, right = (codes.select(F.col("id").alias(k), F.col("codes").alias(f"{k}_codes")) for k in "ab")
 
-    def links(pairs: DataFrame) -> DataFrame:
-        return (stage(pairs, "candidates").join(left, "a").join(right, "b").where(_similar("a_codes", "b_codes"))
-                .select("a", "b"))
-
     middles = buckets.groupBy("key").agg(F.max_by("id", F.struct("reach", "id")).alias("middle"))
     others = buckets.select("key", "id").join(middles, "key").where("id <> middle")
-    groups = connected_components(
-        links(others.select(F.greatest("id", "middle").alias("a"), F.least("id", "middle").alias("b")).distinct()), stage)
+    pairs = stage(others.select(F.greatest("id", "middle").alias("a"), F.least("id", "middle").alias("b")).distinct(),
+                  "candidates")
+    groups = connected_components(pairs.join(left, "a").join(right, "b").where(_similar("a_codes", "b_codes")), stage)
     parts = stage(others.join(groups, F.col("id") == F.col("node"), "left")
                   .select("key", "id", F.coalesce("component", "id").alias("part")), "parts")
     sizes = stage(parts.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.min("part").alias("p"), F.max("part").alias("q"))
                   .where("p < q").select("key", "members"), "sizes")
     if sizes.isEmpty():
         return groups
-    across = links(_pairs_across(parts, sizes, codes, block))
+    keys = buckets.groupBy("id").agg(F.collect_set("key").alias("keys"))
+    across = _links_across(parts, sizes, codes.join(keys, "id"), block)
     return connected_components(
         across.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))), stage)
 

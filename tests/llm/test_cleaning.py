@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -107,6 +108,25 @@ def test_a_large_bucket_is_compared_like_a_small_one(spark):
         assert {r.node: r.component for r in found} == {0: 0, 200: 0}
 
 
+def test_near_copies_take_few_alignments_each(monkeypatch):
+    """Each text has its own changes to every tenth word or so, and about half of the pairs are just similar enough."""
+    pick, aligned, alike = random.Random(9), [], near_duplicates._alike
+    original = [pick.randrange(1 << 32) for _ in range(300)]
+    texts = [np.array([w if pick.random() > 0.1 else pick.randrange(1 << 32) for w in original], dtype=np.uint32)
+             for _ in range(200)]
+    monkeypatch.setattr(near_duplicates, "_alike", lambda a, b: aligned.append(1) or alike(a, b))
+    ids = list(range(200))
+    links = near_duplicates._links_between_parts(pa.table({
+        "id": ids, "part": ids, "codes": [x.tobytes() for x in texts], "key": [5] * 200, "keys": [[5]] * 200,
+        **{x: [0] * 200 for x in ("own", "i", "j")}}))
+    connected = {0}
+    for _ in ids:
+        connected |= {x for a, b in zip(*links.to_pydict().values()) for x in (a, b) if {a, b} & connected}
+    apart = [k for k in ids if k not in connected]
+    assert not any(alike(texts[a], texts[b]) for a in apart for b in connected)
+    assert len(connected) > 150 and len(links) < 200 and len(aligned) < 1000  # all pairs would be 19,900
+
+
 def test_near_copies_are_found_among_many_texts_with_the_same_passage(spark):
     """600 unlike texts hold the same long passage; 80 of them have a near copy that differs outside of it."""
     pick, passage = random.Random(21), prose(50, 160)
