@@ -67,7 +67,7 @@ def _sketches(batches):
     schema = pa.schema([("id", pa.int64()), ("content", pa.binary()), ("keys", pa.list_(pa.int64()))])
     for batch in batches:
         contents, keys = [], []
-        for text in batch.column("text").to_pylist():
+        for text in map(pa.StringScalar.as_py, batch.column("text")):
             found = words(text)
             if found:
                 own = hashes.of(found)

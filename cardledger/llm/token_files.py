@@ -94,6 +94,10 @@ class Encoder:
                     for x, pieces in zip(group, cut)]
         return out
 
+    def forget(self) -> None:
+        """Free the remembered words, which can take more memory than the tokenizer itself."""
+        self.recent, self.older = {}, {}
+
 
 @cache
 def encoder(definition: str) -> Encoder:
@@ -210,6 +214,7 @@ def write_token_files(docs: DataFrame, definition: str, folder: str, stage: Stag
                 names=["doc_id", "copy", "shard", "part", "n_tokens"])
         if payload:
             payload.close()
+            encoder(definition).forget()  # the process goes on to other tasks
             with create_file(f"{shard}.idx") as stream:
                 stream.write(_index_bytes(kind.itemsize, *(np.concatenate(x) for x in zip(*written))))
 

@@ -90,6 +90,19 @@ def test_token_files_hold_every_row_in_order(spark):
     assert token_files.tokenized(docs.limit(0), Stages(spark, "test")).count() == 0
 
 
+def test_written_words_do_not_stay_in_memory(spark):
+    docs = spark.createDataFrame([(k, f"words of text {k}") for k in range(50)], "doc_id bigint, text string")
+    token_files.tokenized(docs, Stages(spark, "test"))
+    text = definition()
+
+    def remembered(batches):
+        kept = token_files.encoder(text)
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"n": [len(kept.recent) + len(kept.older)]})
+
+    assert {r.n for r in docs.repartition(8).mapInArrow(remembered, "n bigint").collect()} == {0}
+
+
 def test_graph_search_finds_nearly_all_neighbours():
     vectors = np.random.default_rng(1).normal(size=(1500, 16)).astype(np.float32)
     found, _ = neighbours.Graph.build(vectors).search(vectors[:200], neighbours.SEARCH_BEAM)
