@@ -15,6 +15,7 @@ import os
 import re
 import zlib
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ END_ID = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 CACHED_PIECES = 400_000
 TEXTS_AT_ONCE = 64
+WORDS_AT_ONCE = 32
 UNCUTTABLE = r"\s\s(?:\s|\Z)"
 _WRITTEN = "doc_id bigint, copy bigint, shard string, part int, n_tokens bigint"
 _READ = "doc_id bigint, copy bigint, shard string, start bigint, n_tokens bigint, ids_crc32 bigint"
@@ -40,8 +42,9 @@ class Encoder:
 
     The byte-level vocabulary cuts a text before each space and line break unless three or more white-space
     characters meet, or two at its end; such texts are encoded in one go. In all others, the pieces between these
-    cuts are looked up, and those not seen lately are encoded together. The names of special tokens become these tokens,
-    as the tokenizer does it by default; with ``names_are_text`` they are ordinary text.
+    cuts are looked up, and those not seen lately are encoded a few at a time: in a long text, each word takes the
+    tokenizer about twice as long. The names of special tokens become these tokens, as the tokenizer does it by default;
+    with ``names_are_text`` they are ordinary text.
     """
 
     def __init__(self, definition: str, names_are_text: bool = False):
@@ -53,33 +56,39 @@ class Encoder:
         names = [] if names_are_text else [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.uncuttable = re.compile("|".join([UNCUTTABLE, *names]))
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.line_break = int(self._ids("\n")[0])
+        vocabulary = self.tokenizer.get_vocab()
+        self.first = np.zeros(max(vocabulary.values()) + 1, dtype=bool)  # tokens that start with a space or a line break
+        self.first[[k for token, k in vocabulary.items() if token[:1] in ("\u0120", "\u010a")]] = True
+        self.together = 1 if any(" " in name for name in names) else WORDS_AT_ONCE  # two words could form such a name
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=self.type)
+    def _ids(self, texts: list[str]) -> np.ndarray:
+        """The ids of all ``texts``, one after another."""
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return np.fromiter(chain.from_iterable(x.ids for x in found), dtype=self.type)
 
     def _whole(self, text: str) -> bytes:
-        return self._ids(text).tobytes()
+        return self._ids([text]).tobytes()
 
     def _learn(self, pieces: list[str]) -> None:
         """Encode new pieces; one that starts with a line break has no space before it."""
-        plain = []
+        plain, texts = [], []
         for piece in pieces:
             word = piece.removeprefix("\n")
+            text = piece if piece[:1] == "\n" else f" {piece}"
             if piece in self.older:
                 self.recent[piece] = self.older[piece]
             elif word and not word[0].isspace() and not word[-1].isspace():
-                plain.append((piece, word))
+                plain.append(piece)
+                texts.append(text)
             else:
-                self.recent[piece] = self._whole(piece if piece[:1] == "\n" else f" {piece}")
-        if plain:  # one text, a line for each piece
-            ids = self._ids("".join(f"\n{w}" if p[0] == "\n" else f"\n {w}" for p, w in plain))
-            breaks = np.flatnonzero(ids == self.line_break) * ids.itemsize
-            data = ids.tobytes()
-            for (piece, _), a, b in zip(plain, breaks.tolist(), [*breaks[1:].tolist(), len(data)], strict=True):
-                self.recent[piece] = data[a if piece[0] == "\n" else a + ids.itemsize:b]
+                self.recent[piece] = self._whole(text)
+        ids = self._ids(["".join(texts[k:k + self.together]) for k in range(0, len(texts), self.together)])
+        edges = [*(np.flatnonzero(self.first[ids]) * ids.itemsize).tolist(), ids.nbytes]
+        data = ids.tobytes()
+        for piece, a, b in zip(plain, edges[:-1], edges[1:], strict=True):
+            self.recent[piece] = data[a:b]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids, as bytes of ``type``."""

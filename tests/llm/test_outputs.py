@@ -67,6 +67,29 @@ def test_remembered_pieces_encode_like_whole_texts():
     assert found == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_new_words_are_encoded_a_few_at_a_time():
+    encoder, sizes = token_files.Encoder(definition()), []
+    plain = encoder.tokenizer
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            sizes.extend(map(len, texts))
+            return plain.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Watched()
+    text = " ".join(f"word{k}," for k in range(5000))
+    found = np.frombuffer(encoder.encode([text])[0], dtype=encoder.type).tolist()
+    assert found == plain.encode(text, add_special_tokens=False).ids
+    assert max(sizes) < 1000
+
+
+def test_special_names_do_not_form_between_new_words():
+    tokenizer = Tokenizer.from_str(definition())
+    tokenizer.add_special_tokens(["a b", "b a"])
+    encoder = token_files.Encoder(tokenizer.to_str())
+    assert encoder.encode(["x a", "x b"]) == [encoder._whole("x a"), encoder._whole("x b")]
+
+
 def test_perfect_index_gives_each_key_its_own_slot():
     keys = token_files.document_keys(pa.array([*range(5000), None, None]), np.array([0] * 5001 + [1]))
     index = token_files.PerfectIndex.of(keys)
